@@ -35,12 +35,12 @@ def number_text(c: str | Column, symbols: str = "$%") -> Column:
 
 def clean_double(c: str | Column, symbols: str = "$%") -> Column:
     """Money or percent text as a double (see ``number_text``)."""
-    return F.try_cast(number_text(c, symbols), "double")
+    return number_text(c, symbols).try_cast("double")
 
 
 def clean_money(c: str | Column) -> Column:
     """Money text as ``decimal(18,2)`` (see ``number_text``)."""
-    return F.try_cast(number_text(c), MONEY)
+    return number_text(c).try_cast(MONEY)
 
 
 def cleaned_to_null(raw: str | Column, cleaned: Column) -> Column:

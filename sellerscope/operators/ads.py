@@ -28,10 +28,10 @@ def sp_rows(sp_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
     """Sponsored Products rows, each line once, with a term, cleaned and typed.
 
     Columns: file_id, line_no, report_date, campaign_name, match_type, term, rank, share (cleaned, not
-    rescaled), impressions, clicks, spend, orders (7-day), sales (7-day).
+    rescaled), impressions, clicks, spend, orders (7-day), sales (7-day).  Only these columns travel through
+    the shuffle that drops copied lines.
     """
-    df = once_per_line(sp_search_terms) if dedupe else sp_search_terms
-    return df.where(F.col("customer_search_term").isNotNull()).select(
+    df = sp_search_terms.where(F.col("customer_search_term").isNotNull()).select(
         "file_id",
         "line_no",
         "report_date",
@@ -46,6 +46,7 @@ def sp_rows(sp_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("orders_7d").cast("bigint").alias("orders"),
         clean_money("sales_7d").alias("sales"),
     )
+    return once_per_line(df) if dedupe else df
 
 
 def sb_rows(sb_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -53,9 +54,8 @@ def sb_rows(sb_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
 
     orders and sales are the 14-day pair when 14-day orders exist, else the 7-day pair; ``window`` says which.
     """
-    df = once_per_line(sb_search_terms) if dedupe else sb_search_terms
     use_14 = F.col("orders_14d").isNotNull()
-    return df.where(F.col("customer_search_term").isNotNull()).select(
+    df = sb_search_terms.where(F.col("customer_search_term").isNotNull()).select(
         "file_id",
         "line_no",
         "report_date",
@@ -71,6 +71,7 @@ def sb_rows(sb_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(use_14, clean_money("sales_14d")).otherwise(clean_money("sales_7d")).alias("sales"),
         F.when(use_14, F.lit(14)).otherwise(F.lit(7)).alias("window"),
     )
+    return once_per_line(df) if dedupe else df
 
 
 def asin_campaigns(advertised_products: DataFrame) -> DataFrame:

@@ -45,17 +45,14 @@ def funnel_rows(search_funnel: DataFrame, dedupe: bool = True) -> DataFrame:
 
     Columns: file_id, line_no, term, report_date (date) and the ten measures as landed.
     """
-    df = once_per_line(search_funnel) if dedupe else search_funnel
-    return (
-        df.select(
-            "file_id",
-            "line_no",
-            F.col("search_query").alias("term"),
-            parse_report_date("report_date").alias("report_date"),
-            *MEASURE_NAMES,
-        )
-        .where(F.col("term").isNotNull() & F.col("report_date").isNotNull())
-    )
+    df = search_funnel.select(
+        "file_id",
+        "line_no",
+        F.col("search_query").alias("term"),
+        parse_report_date("report_date").alias("report_date"),
+        *MEASURE_NAMES,
+    ).where(F.col("term").isNotNull() & F.col("report_date").isNotNull())
+    return once_per_line(df) if dedupe else df
 
 
 def rollup(rows: DataFrame, freq: str = "month", measures: list[str] | None = None) -> DataFrame:
