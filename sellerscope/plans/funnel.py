@@ -352,6 +352,11 @@ def _top_terms(panel: DataFrame, min_avg_volume: float, k: int) -> DataFrame:
                       "weighted_score")
 
 
+def top_terms_from_panel(panel: DataFrame, min_avg_volume: float = 10000.0, k: int = 5) -> DataFrame:
+    """The top k terms of a built panel (see ``top_terms_by_score``)."""
+    return _top_terms(panel, min_avg_volume, k)
+
+
 def top_terms_by_score(spark: SparkSession, data_dir: str, min_avg_volume: float = 10000.0, k: int = 5) -> DataFrame:
     """The top k terms by month-weighted score (ascending) among terms with enough mean volume."""
     return _top_terms(monthly_panel(spark, data_dir), min_avg_volume, k)
