@@ -26,15 +26,18 @@ def strip_symbols(c: str | Column, symbols: str = "$%") -> Column:
 def number_text(c: str | Column, symbols: str = "$%") -> Column:
     """The cleaned text when it is a plain decimal, else null.
 
-    ``$1,234.50``, ``<5%``, empty text, ``nan`` and ``inf`` give null, so NaN and infinity never enter a table.
-    Nothing is trimmed beyond removing the symbols.
+    A plain decimal has an optional sign, digits and at most one point (``5``, ``-2.5``, ``.5``, ``5.``).  The
+    test is that the text holds nothing but digits, point and sign characters; of such texts a numeric cast
+    accepts exactly the plain decimals, so ``$1,234.50``, ``<5%``, empty text, ``nan``, ``inf`` and ``1e3`` all
+    give null and NaN or infinity never enter a table.  Nothing is trimmed beyond removing the symbols.  This
+    is the same rule as the pattern ``PLAIN_DECIMAL`` without a regular expression per cell.
     """
     text = strip_symbols(c, symbols)
-    return F.when(text.rlike(PLAIN_DECIMAL), text)
+    return F.when(F.translate(text, "0123456789.+-", "") == "", text)
 
 
 def clean_double(c: str | Column, symbols: str = "$%") -> Column:
-    """Money or percent text as a double (see ``number_text``)."""
+    """Money or percent text as a double (see ``number_text``); text that does not parse is null."""
     return number_text(c, symbols).try_cast("double")
 
 

@@ -16,7 +16,7 @@ from sellerscope.operators import panel as P
 from sellerscope.operators import trends as T
 from sellerscope.session import run_dir
 from sellerscope.sources.sinks import write_table
-from sellerscope.sources.tables import once_per_line, read_raw, read_report
+from sellerscope.sources.tables import once_per_line, read_raw
 
 MAX_TOP_K = 20
 
@@ -77,15 +77,15 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct report date text (null included) with its parsed date and row count."""
-    rows = read_report(spark, data_dir, "search_funnel").select("report_date")
+    rows = once_per_line(read_raw(spark, data_dir, "search_funnel").select("file_id", "line_no", "report_date"))
     counted = rows.groupBy("report_date").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("report_date", parse_report_date("report_date").alias("parsed"), "rows")
 
 
 def combine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The union of all funnel files by column name, each (file_id, line_no) once, other repeats kept."""
-    rows = read_report(spark, data_dir, "search_funnel")
-    return rows.select("file_id", "line_no", "search_query", "report_date", "query_volume")
+    rows = read_raw(spark, data_dir, "search_funnel")
+    return once_per_line(rows.select("file_id", "line_no", "search_query", "report_date", "query_volume"))
 
 
 # --- trend statistics -----------------------------------------------------------------------------------
@@ -385,16 +385,24 @@ def late_funnel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel rows dated before the newest date already seen in files that arrived earlier.
 
     A file's watermark is the largest kept date among rows of files with strictly earlier ``modified_at``.
-    The running maximum runs over one row per file.
+    Equivalently, it is the largest date first seen before the file arrived.  The first arrival of each distinct
+    date is a small table bounded by the calendar (one row per day of the report span), gathered into one
+    sorted array and broadcast; each file then finds its watermark in that array, and rows join their file.
+    No step orders all files or rows in one task.
     """
     rows = funnel_rows(spark, data_dir)
-    files = read_raw(spark, data_dir, "report_files").select(
-        "file_id", F.unix_micros("modified_at").alias("arrival")
+    files = read_raw(spark, data_dir, "report_files").select("file_id", F.col("modified_at").alias("arrival"))
+    dated = rows.select("file_id", "report_date").distinct().join(files, "file_id")
+    first_seen = dated.groupBy("report_date").agg(F.min("arrival").alias("first_seen"))
+    steps = first_seen.agg(
+        F.sort_array(F.collect_list(F.struct("first_seen", "report_date"))).alias("steps")
+    ).withColumn("_one", F.lit(1))
+    marks = files.withColumn("_one", F.lit(1)).join(F.broadcast(steps), "_one").select(
+        "file_id",
+        F.array_max(F.transform(
+            F.filter("steps", lambda s: s["first_seen"] < F.col("arrival")), lambda s: s["report_date"]
+        )).alias("watermark"),
     )
-    newest = rows.groupBy("file_id").agg(F.max("report_date").alias("newest"))
-    per_file = files.join(newest, "file_id", "left")
-    earlier = Window.orderBy("arrival").rangeBetween(Window.unboundedPreceding, -1)
-    marks = per_file.select("file_id", F.max("newest").over(earlier).alias("watermark"))
     late = rows.join(marks, "file_id").where(F.col("report_date") < F.col("watermark"))
     return late.select(
         "file_id", "line_no", "term", "report_date", "watermark",

@@ -72,10 +72,16 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, required: list[str]
 def once_per_line(df: DataFrame) -> DataFrame:
     """One row per (file_id, line_no): drops rows that landed more than once.
 
-    Planned as a hash aggregate on the line key with a map-side partial step, so copies inside a task vanish
-    before the shuffle and only the columns used downstream travel.
+    ``df`` must carry ``file_id`` and ``line_no`` and only columns computed from the row itself.  Copies of a
+    line are equal in every column, so a distinct over those columns keeps exactly one row per line.  It plans
+    as a hash aggregate whose keys are the columns and whose buffers are empty: copies inside a task vanish in
+    the map-side step, and rows spread evenly over the shuffle because the line key is unique.  Project the
+    columns a job needs before calling it, so only those travel.
     """
-    return df.dropDuplicates(LINE_KEY)
+    missing = [c for c in LINE_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"once_per_line needs the line key, missing {missing}")
+    return df.distinct()
 
 
 def read_report(spark: SparkSession, data_dir: str, name: str, required: list[str] | None = None) -> DataFrame:
