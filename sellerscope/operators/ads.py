@@ -116,6 +116,13 @@ def _finish_rollup(sums: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def campaign_term_sums(rows: DataFrame) -> DataFrame:
+    """Per (campaign, term): summed impressions, clicks, spend, orders and sales (nulls add nothing)."""
+    return rows.groupBy("campaign_name", "term").agg(
+        *[F.sum(c).alias(c) for c in ["impressions", "clicks", "spend", "orders", "sales"]]
+    )
+
+
 def term_rollup(rows: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per (asin, term): mean rank and share over non-null values; summed impressions, clicks, spend, orders
     and sales (nulls add nothing, all-null 0).  Shares are not rescaled."""

@@ -200,6 +200,37 @@ def asin_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.attach_baseline(ratios, baselines(spark, data_dir))
 
 
+def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per campaign: ASINs it advertises, distinct search terms, totals of impressions, clicks, spend, orders
+    and sales, with ACoS and ACR.  Totals are over the campaign's own rows, never multiplied by its ASINs."""
+    per_campaign = A.campaign_term_sums(sp_terms(spark, data_dir)).groupBy("campaign_name").agg(
+        F.count(F.lit(1)).alias("terms"),
+        *[F.sum(c).alias(c) for c in ["impressions", "clicks", "spend", "orders", "sales"]],
+    )
+    asins = bridge(spark, data_dir).groupBy("campaign_name").agg(F.count(F.lit(1)).alias("asins"))
+    joined = per_campaign.join(asins, "campaign_name", "left")
+    return joined.select(
+        "campaign_name",
+        F.coalesce(F.col("asins"), F.lit(0)).cast("bigint").alias("asins"),
+        "terms",
+        F.coalesce("impressions", F.lit(0)).cast("bigint").alias("impressions"),
+        F.coalesce("clicks", F.lit(0)).cast("bigint").alias("clicks"),
+        F.coalesce("spend", F.lit(0)).cast("decimal(18,2)").alias("spend"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("sales", F.lit(0)).cast("decimal(18,2)").alias("sales"),
+        F.try_divide(F.col("spend").cast("double") * 100.0, F.col("sales").cast("double")).alias("acos"),
+        A.acr().alias("acr"),
+    )
+
+
+def wasted_spend_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ASIN, search terms that cost money but brought no orders, most spend first: candidates for negative
+    keywords.  position numbers them within the ASIN by spend descending, then term."""
+    terms = product_rollup(spark, data_dir).where((F.col("spend") > 0) & (F.col("orders") == 0))
+    order = Window.partitionBy("asin").orderBy(F.desc("spend"), F.asc("term"))
+    return terms.select("asin", F.row_number().over(order).alias("position"), "term", "clicks", "spend")
+
+
 # --- targeting and competition ---------------------------------------------------------------------------
 
 def _flags(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:

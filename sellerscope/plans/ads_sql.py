@@ -384,3 +384,23 @@ WHERE s.customer_search_term IS NOT NULL
 QUALIFY row_number() OVER (
   PARTITION BY s.campaign_name, s.ad_group_name, s.targeting, s.match_type, s.customer_search_term, s.report_date
   ORDER BY f.modified_at DESC, s.file_id DESC, s.line_no DESC) = 1"""
+
+CAMPAIGN_SUMMARY_SQL = f"""WITH {SP_ROWS_CTE},
+c AS (
+  SELECT campaign_name, count(DISTINCT term) AS terms, sum(impressions) AS impressions, sum(clicks) AS clicks,
+         sum(spend) AS spend, sum(orders) AS orders, sum(sales) AS sales
+  FROM sp GROUP BY campaign_name
+),
+a AS (SELECT campaign_name, count(*) AS asins FROM bridge GROUP BY campaign_name)
+SELECT c.campaign_name, CAST(coalesce(a.asins, 0) AS BIGINT) AS asins, CAST(terms AS BIGINT) AS terms,
+       CAST(coalesce(impressions, 0) AS BIGINT) AS impressions, CAST(coalesce(clicks, 0) AS BIGINT) AS clicks,
+       CAST(coalesce(spend, 0) AS {MONEY}) AS spend, CAST(coalesce(orders, 0) AS BIGINT) AS orders,
+       CAST(coalesce(sales, 0) AS {MONEY}) AS sales,
+       {_div('CAST(spend AS DOUBLE) * 100.0', 'CAST(sales AS DOUBLE)')} AS acos,
+       {_div('orders * 100.0', 'CAST(clicks AS DOUBLE)')} AS acr
+FROM c LEFT JOIN a USING (campaign_name)"""
+
+WASTED_SPEND_TERMS_SQL = f"""WITH {ROLLUP_CTE}
+SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY spend DESC, term ASC) AS INTEGER) AS position,
+       term, clicks, spend
+FROM rollup WHERE spend > 0 AND orders = 0"""
