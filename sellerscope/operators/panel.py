@@ -114,6 +114,11 @@ def funnel_panel(search_funnel: DataFrame, freq: str = "month", calendar: bool =
     return fill_calendar(rolled, freq) if calendar else fill_observed_periods(rolled)
 
 
+def term_series(panel: DataFrame, terms: list[str]) -> DataFrame:
+    """The panel rows of the chosen terms (exact text), in term and period order."""
+    return panel.where(F.col("term").isin(terms)).orderBy("term", "period")
+
+
 def panel_summary(rolled: DataFrame) -> DataFrame:
     """One row describing the panel that ``fill_observed_periods(rolled)`` builds, without building it.
 

@@ -6,7 +6,10 @@ import datetime as dt
 
 import pytest
 
+from sellerscope.operators.panel import term_series
 from sellerscope.plans import ads as AD
+from sellerscope.plans import funnel as FN
+from sellerscope.plans.refresh import report_refresh
 from sellerscope.sources import ingest as IN
 from sellerscope.sources.sinks import write_report_csv
 from sellerscope.sources.tables import MissingColumnsError
@@ -78,3 +81,19 @@ def test_all_terms_report_has_every_pair(spark, small_dir):
     report = AD.all_terms_report(spark, small_dir)
     assert report.count() == AD.term_rollup(spark, small_dir).count()
     assert {"sp_exact", "sb_broad", "click_top3", "vol_trend", "points"} <= set(report.columns)
+
+
+def test_refresh_writes_every_output(spark, small_dir, out_dir):
+    got = {r.output: (r.path, r.rows) for r in report_refresh(spark, small_dir, out_dir).collect()}
+    assert {"report_file_catalog", "sqp_ingest", "funnel_panel_monthly", "term_trends", "product_term_report",
+            "brand_term_report", "impression_share_scorecard", "low_order_report", "all_terms_report"} <= set(got)
+    assert got["funnel_panel_monthly"][1] == FN.monthly_panel(spark, small_dir).count()
+    assert got["impression_share_scorecard"][1] == AD.scorecard_frame(spark, small_dir).count()
+
+
+def test_term_series_selects_exact_terms(spark, small_dir):
+    panel = FN.monthly_panel(spark, small_dir)
+    term = panel.select("term").orderBy("term").first().term
+    rows = term_series(panel, [term]).collect()
+    assert rows and all(r.term == term for r in rows)
+    assert [r.period for r in rows] == sorted(r.period for r in rows)
