@@ -6,9 +6,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from sellerscope.plans import ads_sql as ASQL
 from sellerscope.plans import funnel as FN
 from sellerscope.streaming import rollups as SR
 from sellerscope.streaming import upserts as UP
+from tests.helpers import assert_matches_sql, duck
 
 
 def _rows(df, keys):
@@ -47,6 +49,8 @@ def test_funnel_upsert_resumes_and_reruns_idempotently(spark, small_dir, tmp_pat
     keys = ["term", "period", "query_volume", "purchase_count", "query_score"]
     partial = UP.funnel_rollup_upsert(spark, small_dir, target, files_per_batch=1, max_batches=1)
     assert partial.count() > 0
+    # A stop after a batch wrote its months but before its commit record: the orphan must not count.
+    partial.write.parquet(f"{target}/batches/batch=2/part=2024-01-31")
     full = UP.funnel_rollup_upsert(spark, small_dir, target, files_per_batch=1)
     expected = _rows(FN.rollup_monthly(spark, small_dir), keys)
     assert _rows(full, keys) == expected
@@ -54,11 +58,12 @@ def test_funnel_upsert_resumes_and_reruns_idempotently(spark, small_dir, tmp_pat
     assert _rows(rerun, keys) == expected
 
 
-def test_sp_upsert_latest_file_wins(spark, data_root, tmp_path):
+def test_sp_upsert_one_file_per_batch_equals_recomputation(spark, data_root, tmp_path):
     d = f"{data_root}/sf0.01"
     target = str(tmp_path / "sp")
     first = UP.sp_term_upsert(spark, d, target, files_per_batch=1, max_batches=1)
     assert first.count() > 0
-    done = _rows(UP.sp_term_upsert(spark, d, target), ["customer_search_term", "report_date", "file_id", "line_no"])
-    assert done == _rows(UP.sp_term_upsert(spark, d, target), ["customer_search_term", "report_date", "file_id",
-                                                              "line_no"])
+    done = UP.sp_term_upsert(spark, d, target, files_per_batch=1)
+    assert_matches_sql(done, duck(d), ASQL.SP_TERM_UPSERT_SQL)
+    again = UP.sp_term_upsert(spark, d, target, files_per_batch=1)
+    assert_matches_sql(again, duck(d), ASQL.SP_TERM_UPSERT_SQL)
