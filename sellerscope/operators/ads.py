@@ -152,9 +152,8 @@ def normalize_share(terms: DataFrame, by: list[str] | None = None) -> DataFrame:
         maxima = terms.groupBy(*keys).agg(F.max("share").alias("max_share"))
         joined = terms.join(maxima, keys, "left")
     else:
-        # One row: the largest share overall, broadcast to every term.
-        maxima = terms.agg(F.max("share").alias("max_share")).withColumn("_one", F.lit(1))
-        joined = terms.withColumn("_one", F.lit(1)).join(F.broadcast(maxima), "_one").drop("_one")
+        # The largest share overall, as a scalar subquery evaluated once.
+        joined = terms.withColumn("max_share", terms.agg(F.max("share")).scalar())
     return joined.withColumn("share_pct", F.col("share") * scale).drop("max_share")
 
 

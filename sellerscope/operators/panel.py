@@ -71,19 +71,17 @@ def rollup(rows: DataFrame, freq: str = "month", measures: list[str] | None = No
 def _grid(rolled: DataFrame, periods: DataFrame) -> DataFrame:
     """Every term of ``rolled`` times every period of ``periods`` with its sums, missing as 0.
 
-    Each term's rows (one per period it has) become a small map keyed by period.  The period list is one row
-    holding a sorted array, joined to every term on a constant key, so it is broadcast once; its size is bounded
-    by the calendar (at most 12 month ends or 53 Mondays per year of span), not by the data.  Both sides derive
-    from the same rollup, and the plan reuses its shuffle instead of computing it twice.
+    Each term's rows (one per period it has) become a small map keyed by period.  The period list is a scalar
+    subquery (one sorted array) evaluated once and handed to every task; its size is bounded by the calendar (at
+    most 12 month ends or 53 Mondays per year of span), not by the data.  No join is needed.
     """
     names = [c for c in MEASURE_NAMES if c in rolled.columns]
     types = dict(MEASURES)
-    period_list = periods.agg(F.sort_array(F.collect_set("period")).alias("periods")).withColumn("_one", F.lit(1))
+    period_list = periods.agg(F.sort_array(F.collect_set("period"))).scalar()
     by_term = rolled.groupBy("term").agg(
         F.map_from_entries(F.collect_list(F.struct("period", F.struct(*names)))).alias("values")
-    ).withColumn("_one", F.lit(1))
-    joined = by_term.join(F.broadcast(period_list), "_one")
-    grid = joined.select("term", "values", F.explode("periods").alias("period"))
+    )
+    grid = by_term.select("term", "values", F.explode(period_list).alias("period"))
     cell = F.col("values")[F.col("period")]
     return grid.select(
         "term",

@@ -62,12 +62,10 @@ def heavy_hitters(terms: DataFrame, share: float = 0.01, slack: float = 0.001) -
     k = int(-(-2 // slack))
     summaries = terms.select("term").mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
     totals = summaries.groupBy("term").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    n = totals.where(F.col("term").isNull()).select(F.col("rows").alias("n"), F.lit(1).alias("_one"))
-    counters = totals.where(F.col("term").isNotNull()).withColumn("_one", F.lit(1))
-    # ``n`` is a single row; the join on a constant key broadcasts it.
-    joined = counters.join(F.broadcast(n), "_one")
-    keep = F.col("est") >= (share - slack / 2) * F.col("n")
-    return joined.where(keep).select("term", F.col("est").cast("bigint").alias("est_rows"))
+    n = totals.where(F.col("term").isNull()).select("rows").scalar()
+    counters = totals.where(F.col("term").isNotNull())
+    keep = F.col("est") >= (share - slack / 2) * n
+    return counters.where(keep).select("term", F.col("est").cast("bigint").alias("est_rows"))
 
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.

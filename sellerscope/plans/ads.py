@@ -67,11 +67,9 @@ def term_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     observed months; the grid itself is never built.
     """
     rolled = P.rollup(P.funnel_rows(read_raw(spark, data_dir, "search_funnel")), "month", ["query_volume"])
-    periods = rolled.select(F.count_distinct("period").alias("periods"))
+    periods = rolled.select(F.count_distinct("period")).scalar()
     totals = rolled.groupBy("term").agg(F.sum("query_volume").alias("volume"))
-    # ``periods`` is one row; the join on a constant key broadcasts it.
-    joined = totals.withColumn("_one", F.lit(1)).join(F.broadcast(periods.withColumn("_one", F.lit(1))), "_one")
-    return joined.select("term", (F.col("volume") / F.col("periods")).alias("avg_volume"))
+    return totals.select("term", (F.col("volume") / periods).alias("avg_volume"))
 
 
 def with_avg_volume(terms: DataFrame, volumes: DataFrame) -> DataFrame:

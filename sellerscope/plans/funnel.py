@@ -387,17 +387,15 @@ def late_funnel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     A file's watermark is the largest kept date among rows of files with strictly earlier ``modified_at``.
     Equivalently, it is the largest date first seen before the file arrived.  The first arrival of each distinct
     date is a small table bounded by the calendar (one row per day of the report span), gathered into one
-    sorted array and broadcast; each file then finds its watermark in that array, and rows join their file.
-    No step orders all files or rows in one task.
+    sorted array by a scalar subquery; each file then finds its watermark in that array, and rows join their
+    file.  No step orders all files or rows in one task.
     """
     rows = funnel_rows(spark, data_dir)
     files = read_raw(spark, data_dir, "report_files").select("file_id", F.col("modified_at").alias("arrival"))
     dated = rows.select("file_id", "report_date").distinct().join(files, "file_id")
     first_seen = dated.groupBy("report_date").agg(F.min("arrival").alias("first_seen"))
-    steps = first_seen.agg(
-        F.sort_array(F.collect_list(F.struct("first_seen", "report_date"))).alias("steps")
-    ).withColumn("_one", F.lit(1))
-    marks = files.withColumn("_one", F.lit(1)).join(F.broadcast(steps), "_one").select(
+    steps = first_seen.agg(F.sort_array(F.collect_list(F.struct("first_seen", "report_date")))).scalar()
+    marks = files.select("file_id", "arrival", steps.alias("steps")).select(
         "file_id",
         F.array_max(F.transform(
             F.filter("steps", lambda s: s["first_seen"] < F.col("arrival")), lambda s: s["report_date"]
