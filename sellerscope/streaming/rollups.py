@@ -3,9 +3,9 @@
 Each job reads a landing table with the file stream source, drops lines delivered again (state keyed by
 (file_id, line_no), kept across triggers in the checkpoint), aggregates per key and emits the updated totals of
 every trigger through ``foreachBatch``.  A trigger's updates are written to a folder named by its batch id with
-overwrite, so a batch replayed after a failure replaces its own output instead of adding to it; the checkpoint
-makes a restart resume at the first uncommitted batch.  The current totals are, per key, the row of the latest
-batch that updated it.
+a new attempt folder under the batch id, and nothing is overwritten.  A batch replayed after a failure carries the
+same totals for the same keys, so its attempts agree; the checkpoint makes a restart resume at the first
+uncommitted batch.  The current totals are, per key, the row of the latest batch that updated it.
 
 No watermark is set: late rows, however late, still count.  The dedup state therefore grows with the lines
 seen; on a cluster, run these jobs with the RocksDB state store provider
@@ -14,6 +14,8 @@ seen; on a cluster, run these jobs with the RocksDB state store provider
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +50,7 @@ def run_upserting(totals: DataFrame, keys: list[str], out_dir: str, name: str) -
     updates = f"{out_dir}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(f"{updates}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     query = (
         totals.writeStream.queryName(f"{name}_{out_dir.rsplit('/', 1)[-1]}")
