@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the advertising jobs, over views named after the landing tables.
+"""Independent SQL (DuckDB dialect) for the advertising jobs, over views named after the landing tables.
 
 Each constant states what one job returns, written independently of the Spark plan; the tests run both and
 compare.  The shared pieces are common table expressions: cleaned Sponsored Products rows, the ASIN bridge, the

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the search funnel jobs, over views named after the landing tables.
+"""Independent SQL (DuckDB dialect) for the search funnel jobs, over views named after the landing tables.
 
 Each constant states what one job returns, written independently of the Spark plan; the tests run both and
 compare.  Shared pieces (date parsing, the kept rows, the monthly rollup and panel, per-term trend statistics) are

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for file routing and typed ingest, over views named after the landing tables."""
+"""Independent SQL (DuckDB dialect) for file routing and typed ingest, over views named after the landing tables."""
 
 from __future__ import annotations
 
