@@ -36,14 +36,17 @@ def number_text(c: str | Column, symbols: str = "$%") -> Column:
     return F.when(F.translate(text, "0123456789.+-", "") == "", text)
 
 
-def clean_double(c: str | Column, symbols: str = "$%") -> Column:
-    """Money or percent text as a double (see ``number_text``); text that does not parse is null."""
-    return number_text(c, symbols).try_cast("double")
+def clean_double(c: str | Column, symbols: str = "$%", thousands: bool = False) -> Column:
+    """Money or percent text as a double (see ``number_text``); text that does not parse is null.
+
+    With ``thousands`` a comma is read as a thousands separator, so ``$1,234.50`` gives 1234.5.
+    """
+    return number_text(c, symbols + ("," if thousands else "")).try_cast("double")
 
 
-def clean_money(c: str | Column) -> Column:
-    """Money text as ``decimal(18,2)`` (see ``number_text``)."""
-    return number_text(c).try_cast(MONEY)
+def clean_money(c: str | Column, thousands: bool = False) -> Column:
+    """Money text as ``decimal(18,2)`` (see ``number_text``); with ``thousands`` commas separate thousands."""
+    return number_text(c, "$%" + ("," if thousands else "")).try_cast(MONEY)
 
 
 def cleaned_to_null(raw: str | Column, cleaned: Column) -> Column:

@@ -140,12 +140,20 @@ def brand_rollup(rows: DataFrame) -> DataFrame:
     return _finish_rollup(_partial_sums(rows, ["term"]), ["term"])
 
 
-def normalize_share(terms: DataFrame, by: list[str] | None = None) -> DataFrame:
+SHARE_UNITS = ("auto", "percent", "fraction")
+
+
+def normalize_share(terms: DataFrame, by: list[str] | None = None, unit: str = "auto") -> DataFrame:
     """Shares on a 0-100 scale: a group whose largest share is <= 1 holds fractions and is multiplied by 100.
 
     ``by`` lists the grouping columns (``["asin"]`` for product reports, empty for the brand report).  Adds
-    ``share_pct``; a null share stays null.
+    ``share_pct``; a null share stays null.  ``unit="percent"`` or ``"fraction"`` states the unit instead of
+    guessing it per group.
     """
+    if unit not in SHARE_UNITS:
+        raise ValueError(f"unit must be one of {SHARE_UNITS}, not {unit!r}")
+    if unit != "auto":
+        return terms.withColumn("share_pct", F.col("share") * (100.0 if unit == "fraction" else 1.0))
     keys = by if by is not None else ["asin"]
     scale = F.when(F.col("max_share") <= 1, F.lit(100.0)).otherwise(F.lit(1.0))
     if keys:

@@ -55,16 +55,27 @@ def funnel_rows(search_funnel: DataFrame, dedupe: bool = True) -> DataFrame:
     return once_per_line(df) if dedupe else df
 
 
-def rollup(rows: DataFrame, freq: str = "month", measures: list[str] | None = None) -> DataFrame:
+def rollup(
+    rows: DataFrame, freq: str = "month", measures: list[str] | None = None, rate_agg: str = "sum"
+) -> DataFrame:
     """Sum every measure per (term, period); nulls add nothing and an all-null group gives 0.
 
     ``freq`` is ``month`` (period = month end) or ``week`` (period = Monday on or before the date).  Shares,
-    rates and scores are summed too, as the panel is defined.
+    rates and scores are summed too, as the panel is defined; ``rate_agg="mean"`` averages them instead (counts
+    are always summed), which keeps weekly shares on their 0-100 scale in a monthly rollup.
     """
+    if rate_agg not in ("sum", "mean"):
+        raise ValueError(f"rate_agg must be 'sum' or 'mean', not {rate_agg!r}")
     names = measures or MEASURE_NAMES
     types = dict(MEASURES)
+
+    def agg(m: str):
+        if rate_agg == "mean" and m not in COUNT_MEASURES:
+            return F.coalesce(F.avg(m), F.lit(0.0))
+        return F.coalesce(F.sum(m), F.lit(0).cast(types[m]))
+
     return rows.groupBy("term", period_of(freq)("report_date").alias("period")).agg(
-        *[F.coalesce(F.sum(m), F.lit(0).cast(types[m])).cast(types[m]).alias(m) for m in names]
+        *[agg(m).cast(types[m]).alias(m) for m in names]
     )
 
 

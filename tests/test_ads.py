@@ -155,3 +155,14 @@ def test_low_order_lists(spark, reports):
     review = AD.low_volume_review(spark, reports).where("asin = 'A1'").orderBy("position").collect()
     assert [(r.position, r.term) for r in review] == [(1, "Mug"), (2, "lamp")]
     assert AD.high_volume_opportunities(spark, reports).count() == 0
+
+
+def test_share_unit_can_be_stated(spark, reports):
+    from sellerscope.operators import ads as A
+    rolled = AD.term_rollup(spark, reports)
+    fraction = {(r.asin, r.term): r.share_pct for r in A.normalize_share(rolled, ["asin"], "fraction").collect()}
+    percent = {(r.asin, r.term): r.share_pct for r in A.normalize_share(rolled, ["asin"], "percent").collect()}
+    assert fraction[("A1", "lamp")] == pytest.approx(50.0)
+    assert percent[("A1", "lamp")] == pytest.approx(0.5)
+    with pytest.raises(ValueError):
+        A.normalize_share(rolled, ["asin"], "basis points")

@@ -42,3 +42,10 @@ def test_weeks_start_on_monday_across_new_year(spark):
     df = spark.createDataFrame([(dt.date(2025, 1, 1),), (dt.date(2024, 12, 29),), (dt.date(2024, 12, 30),)], "d date")
     got = [r[0] for r in df.select(week_start("d")).collect()]
     assert got == [dt.date(2024, 12, 30), dt.date(2024, 12, 23), dt.date(2024, 12, 30)]
+
+
+def test_thousands_separator_is_optional(spark):
+    got = _one_column(spark, ["$1,234.50", "1,2,3", "12%"], lambda c: clean_double(c, thousands=True))
+    assert got == [1234.5, 123.0, 12.0]
+    money = _one_column(spark, ["$1,234.50"], lambda c: clean_money(c, thousands=True))
+    assert money == [Decimal("1234.50")]

@@ -155,3 +155,16 @@ def test_deltas_and_briefs_are_ordered(spark, tmp_path):
     assert metric == [("2025-01 → 2025-02", -10), ("2025-02 → 2025-03", 30)]
     brief = FN.term_briefs(spark, d).first().brief
     assert brief.index("2025-01:") < brief.index("2025-02:") < brief.index("2025-03:")
+
+
+def test_rollup_can_average_rates(spark, tmp_path):
+    from sellerscope.operators import panel as P
+    rows = [("a", "2025-01-04", 10, {"impression_share": 40.0}), ("a", "2025-01-11", 20, {"impression_share": 60.0})]
+    d = write_tables(str(tmp_path / "r"), search_funnel=_funnel(rows))
+    kept = P.funnel_rows(spark.read.parquet(f"{d}/search_funnel.parquet"))
+    summed = P.rollup(kept, "month").first()
+    averaged = P.rollup(kept, "month", rate_agg="mean").first()
+    assert (summed.query_volume, summed.impression_share) == (30, 100.0)
+    assert (averaged.query_volume, averaged.impression_share) == (30, 50.0)
+    with pytest.raises(ValueError):
+        P.rollup(kept, "quarter")
