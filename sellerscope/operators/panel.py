@@ -101,9 +101,23 @@ def _grid(rolled: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
-def fill_observed_periods(rolled: DataFrame) -> DataFrame:
-    """The complete panel: every term times every period that holds a row of any term, missing as 0."""
-    return _grid(rolled, rolled.select("period"))
+def observed_periods(search_funnel: DataFrame, freq: str = "month") -> DataFrame:
+    """Periods that hold a kept funnel row, read straight from the landed rows.
+
+    Copies of a line do not change which periods occur, so no dedupe is needed: the scan reads two columns and
+    the distinct periods collapse map-side to at most one row per period per task.
+    """
+    rows = funnel_rows(search_funnel, dedupe=False)
+    return rows.select(period_of(freq)("report_date").alias("period")).distinct()
+
+
+def fill_observed_periods(rolled: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """The complete panel: every term times every period that holds a row of any term, missing as 0.
+
+    ``periods`` lists those periods when it can be had more cheaply than from ``rolled`` (see
+    ``observed_periods``).
+    """
+    return _grid(rolled, periods if periods is not None else rolled.select("period"))
 
 
 def fill_calendar(rolled: DataFrame, freq: str = "month") -> DataFrame:
@@ -120,7 +134,9 @@ def fill_calendar(rolled: DataFrame, freq: str = "month") -> DataFrame:
 def funnel_panel(search_funnel: DataFrame, freq: str = "month", calendar: bool = False) -> DataFrame:
     """Raw funnel report rows to the complete zero-filled panel (term, period, ten measures)."""
     rolled = rollup(funnel_rows(search_funnel), freq)
-    return fill_calendar(rolled, freq) if calendar else fill_observed_periods(rolled)
+    if calendar:
+        return fill_calendar(rolled, freq)
+    return fill_observed_periods(rolled, observed_periods(search_funnel, freq))
 
 
 def term_series(panel: DataFrame, terms: list[str]) -> DataFrame:

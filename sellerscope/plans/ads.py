@@ -66,8 +66,9 @@ def term_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     Every panel term has one row per observed month, so the mean is the term's total volume over the number of
     observed months; the grid itself is never built.
     """
-    rolled = P.rollup(P.funnel_rows(read_raw(spark, data_dir, "search_funnel")), "month", ["query_volume"])
-    periods = rolled.select(F.count_distinct("period")).scalar()
+    raw = read_raw(spark, data_dir, "search_funnel")
+    rolled = P.rollup(P.funnel_rows(raw), "month", ["query_volume"])
+    periods = P.observed_periods(raw, "month").select(F.count(F.lit(1))).scalar()
     totals = rolled.groupBy("term").agg(F.sum("query_volume").alias("volume"))
     return totals.select("term", (F.col("volume") / periods).alias("avg_volume"))
 
@@ -341,9 +342,9 @@ def brand_competition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- funnel context for ad terms -------------------------------------------------------------------------
 
 def _endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = read_raw(spark, data_dir, "search_funnel")
     panel = P.fill_observed_periods(
-        P.rollup(P.funnel_rows(read_raw(spark, data_dir, "search_funnel")), "month",
-                 [m for _, m in T.ENDPOINT_METRICS])
+        P.rollup(P.funnel_rows(raw), "month", [m for _, m in T.ENDPOINT_METRICS]), P.observed_periods(raw, "month")
     )
     return T.trend_labels(T.endpoint_trends(panel))
 

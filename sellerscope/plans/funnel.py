@@ -32,7 +32,8 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled monthly panel every trend job reads."""
-    return P.fill_observed_periods(monthly_rollup(spark, data_dir))
+    raw = read_raw(spark, data_dir, "search_funnel")
+    return P.fill_observed_periods(P.rollup(P.funnel_rows(raw), "month"), P.observed_periods(raw, "month"))
 
 
 # --- rollups and panels ---------------------------------------------------------------------------------
@@ -55,7 +56,8 @@ def funnel_panel_monthly(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def funnel_panel_weekly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The complete weekly panel (Monday periods), written partitioned by period and returned from it."""
-    weekly = P.fill_observed_periods(P.rollup(funnel_rows(spark, data_dir), "week"))
+    raw = read_raw(spark, data_dir, "search_funnel")
+    weekly = P.fill_observed_periods(P.rollup(P.funnel_rows(raw), "week"), P.observed_periods(raw, "week"))
     path = out_dir or run_dir(spark, "funnel_panel_weekly")
     return write_table(weekly, f"{path}/panel", ["period"])
 
@@ -390,9 +392,11 @@ def late_funnel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sorted array by a scalar subquery; each file then finds its watermark in that array, and rows join their
     file.  No step orders all files or rows in one task.
     """
-    rows = funnel_rows(spark, data_dir)
+    raw = read_raw(spark, data_dir, "search_funnel")
+    rows = P.funnel_rows(raw)
     files = read_raw(spark, data_dir, "report_files").select("file_id", F.col("modified_at").alias("arrival"))
-    dated = rows.select("file_id", "report_date").distinct().join(files, "file_id")
+    # Which dates a file holds does not depend on copied lines, so this side reads the rows without the dedupe.
+    dated = P.funnel_rows(raw, dedupe=False).select("file_id", "report_date").distinct().join(files, "file_id")
     first_seen = dated.groupBy("report_date").agg(F.min("arrival").alias("first_seen"))
     steps = first_seen.agg(F.sort_array(F.collect_list(F.struct("first_seen", "report_date")))).scalar()
     marks = files.select("file_id", "arrival", steps.alias("steps")).select(
