@@ -120,9 +120,13 @@ def fill_observed_periods(rolled: DataFrame, periods: DataFrame | None = None) -
     return _grid(rolled, periods if periods is not None else rolled.select("period"))
 
 
-def fill_calendar(rolled: DataFrame, freq: str = "month") -> DataFrame:
-    """The complete panel over every calendar period from the earliest to the latest period, gaps included."""
-    bounds = rolled.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
+def fill_calendar(rolled: DataFrame, freq: str = "month", periods: DataFrame | None = None) -> DataFrame:
+    """The complete panel over every calendar period from the earliest to the latest period, gaps included.
+
+    ``periods`` (see ``observed_periods``) gives the bounds more cheaply than ``rolled`` when available.
+    """
+    source = periods if periods is not None else rolled
+    bounds = source.agg(F.min("period").alias("lo"), F.max("period").alias("hi"))
     if freq == "month":
         starts = F.sequence(month_start("lo"), month_start("hi"), F.expr("INTERVAL 1 MONTH"))
         periods = bounds.select(F.explode(starts).alias("start")).select(month_end("start").alias("period"))
@@ -135,7 +139,7 @@ def funnel_panel(search_funnel: DataFrame, freq: str = "month", calendar: bool =
     """Raw funnel report rows to the complete zero-filled panel (term, period, ten measures)."""
     rolled = rollup(funnel_rows(search_funnel), freq)
     if calendar:
-        return fill_calendar(rolled, freq)
+        return fill_calendar(rolled, freq, observed_periods(search_funnel, freq))
     return fill_observed_periods(rolled, observed_periods(search_funnel, freq))
 
 

@@ -64,7 +64,8 @@ def funnel_panel_weekly(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def funnel_panel_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly panel over every calendar month from the first to the last report date."""
-    return P.fill_calendar(monthly_rollup(spark, data_dir), "month")
+    raw = read_raw(spark, data_dir, "search_funnel")
+    return P.fill_calendar(P.rollup(P.funnel_rows(raw), "month"), "month", P.observed_periods(raw, "month"))
 
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
