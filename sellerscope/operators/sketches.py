@@ -21,9 +21,18 @@ SUMMARY_SCHEMA = "term string, est bigint, rows bigint"
 def misra_gries(k: int):
     """A ``mapInPandas`` function that turns a partition's ``term`` column into at most ``k`` counters.
 
-    It also emits one row with a null term whose ``rows`` is the partition's row count.
+    It also emits one row with a null term whose ``rows`` is the partition's row count.  The function is
+    self-contained (it needs only pandas on the executors), so it ships by value.
     """
 
+    def reduce_counters(counts: pd.Series) -> pd.Series:
+        # Keep the k largest counters, each lowered by the (k+1)-th largest count (0 if there are at most k).
+        if len(counts) <= k:
+            return counts
+        top = counts.nlargest(k + 1)
+        kept = top.iloc[:k] - top.iloc[-1]
+        return kept[kept > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
         n = 0
@@ -32,9 +41,9 @@ def misra_gries(k: int):
             vc = batch["term"].value_counts(sort=False)
             counts = vc if counts is None else counts.add(vc, fill_value=0)
             if len(counts) > 4 * k:
-                counts = _reduce(counts, k)
+                counts = reduce_counters(counts)
         if counts is not None and len(counts):
-            counts = _reduce(counts, k)
+            counts = reduce_counters(counts)
             yield pd.DataFrame({"term": counts.index.astype(object), "est": counts.values.astype("int64"),
                                 "rows": 0})
         yield pd.DataFrame({"term": [None], "est": [0], "rows": [n]})
@@ -42,16 +51,6 @@ def misra_gries(k: int):
     return summarize
 
 
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the k largest counters, each lowered by the (k+1)-th largest count (0 if there are at most k)."""
-    if len(counts) <= k:
-        return counts
-    top = counts.nlargest(k + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:k] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(terms: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Terms holding at least ``share`` of all rows, with an estimate within ``slack`` x N of the true count.
 

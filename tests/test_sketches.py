@@ -15,9 +15,11 @@ from tests.helpers import write_tables
 
 
 def test_misra_gries_reduction_bounds_error():
-    counts = pd.Series({"a": 50, "b": 30, "c": 10, "d": 5, "e": 5})
-    kept = S._reduce(counts, 2)
-    assert dict(kept) == {"a": 40, "b": 20}  # lowered by the third largest count, 10
+    batch = pd.DataFrame({"term": ["a"] * 50 + ["b"] * 30 + ["c"] * 10 + ["d"] * 5 + ["e"] * 5})
+    out = pd.concat(list(S.misra_gries(2)(iter([batch]))))
+    kept = dict(zip(out["term"], out["est"]))
+    assert kept == {"a": 40, "b": 20, None: 0}  # lowered by the third largest count, 10
+    assert out["rows"].sum() == 100
 
 
 def test_heavy_hitters_against_exact_counts(spark, tmp_path):
