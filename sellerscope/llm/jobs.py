@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerscope.llm import contamination, language, licenses, near_duplicates, personal_data, quality, secrets, tokens
+from sellerscope.llm import contamination, language, licenses, near_duplicates, personal_data, quality, repeats, secrets, tokens
 from sellerscope.llm.spans import count_of, listed
 
 
@@ -99,3 +99,9 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("licenses").cast("long").alias("n_licenses"),
         F.array_join(F.transform("licenses", notice), ",").alias("licenses"),
     )
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated passages of every document: bytes removed, number of removed runs, and a digest of what is left."""
+    kept = repeats.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

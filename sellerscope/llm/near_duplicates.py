@@ -5,9 +5,10 @@ frequency of its words.  Consistent weighted sampling draws N_BANDS x BAND_SIZE
 draw the same one with a probability equal to their similarity.  Texts with an equal band of draws meet in a bucket,
 where pairs are verified by their exact similarity.  A class is all that is linked directly or through others.
 
-Copies with equal words are one text from the start.  Within a bucket, texts are first compared with one leader, and
-texts that are already in one class are never compared.  The number of leaders then grows round by round, until every
-pair of a bucket has been compared or shares a class.
+Copies with equal words are one text from the start.  In the first rounds every text is compared with one leader from
+its buckets, which links most of a large group at once.  Buckets that still hold several classes are then searched whole,
+in blocks: the samples give an estimate for each pair of classes' texts, and likely pairs are verified until their
+classes are linked.  Only links leave a block.
 
 Defined results for odd input: texts with fewer than SHINGLE words are one shingle; a null text or one without words is in a
 class of its own with all others like it; rows with equal text are in one class, whatever their ids.
@@ -15,9 +16,12 @@ class of its own with all others like it; rows with equal text are in one class,
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerscope.llm.contamination import words_of
@@ -31,8 +35,12 @@ N_BANDS, BAND_SIZE = 16, 4
 SLOTS = 1 << 18
 #: Texts in shared buckets that may be sent to every task as keys (40 MB); with more of them both sides are shuffled.
 BROADCAST_TEXTS = 500_000
-#: Rounds with one leader a text, before each bucket gets LEADERS_GROW times more leaders in every round.
-STAR_ROUNDS, LEADERS_GROW = 3, 16
+#: Rounds in which each text is compared with one leader.
+STAR_ROUNDS = 3
+#: Texts of a bucket that are searched together.
+BLOCK = 4096
+#: Pairs whose samples agree less often than this are not verified; it is three standard deviations below SIMILAR.
+LIKELY = 0.65
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -68,8 +76,8 @@ RATES, LOG_COSTS = gamma_table(1), np.log(gamma_table(2))
 SEEDS = mixed(np.arange(1, N_BANDS * BAND_SIZE + 1, dtype="uint64"))[:, None]
 
 
-def band_keys(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One key for each band of consistent weighted samples."""
+def samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The consistent weighted samples of a text, as hashes."""
     log_weights = np.log(weights).astype("float32")
     lowest = np.full(len(SEEDS), np.inf, "float32")
     drawn = np.zeros(len(SEEDS), "uint64")
@@ -88,20 +96,58 @@ def band_keys(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         better = value < lowest
         lowest = np.where(better, value, lowest)
         drawn = np.where(better, mixed(part[at] + steps[rows, at].astype("int64").astype("uint64")), drawn)
+    return drawn
+
+
+def band_keys(drawn: np.ndarray) -> np.ndarray:
+    """One key for each band of samples."""
     keys = np.arange(N_BANDS, dtype="uint64")
     for column in drawn.reshape(N_BANDS, BAND_SIZE).T:
         keys = mixed(keys * np.uint64(31) + column)
     return keys.view("int64")
 
 
-def similarity(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two texts, given as word hashes."""
-    (in_a, of_a), (in_b, of_b) = weighted_shingles(a, weights), weighted_shingles(b, weights)
-    _, at_a, at_b = np.intersect1d(in_a, in_b, assume_unique=True, return_indices=True)
-    shared = np.minimum(of_a[at_a], of_b[at_b]).sum()
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted Jaccard similarity of two texts, given as weighted shingles."""
+    (in_a, of_a), (in_b, of_b) = a, b
+    at = np.minimum(np.searchsorted(in_b, in_a), len(in_b) - 1)
+    both = in_b[at] == in_a
+    shared = np.minimum(of_a[both], of_b[at[both]]).sum()
     return float(shared / (of_a.sum() + of_b.sum() - shared))
 
 
+def links_in_block(block: pa.Table, weights: np.ndarray) -> pa.Table:
+    """Links (a, b) between the classes in one block of a bucket, enough to connect all that belong together."""
+    key, (low, high) = block["key"][0].as_py(), (block["low"][0].as_py(), block["high"][0].as_py())
+    names, part = block["node"].to_pylist(), block["part"].to_numpy()
+    drawn = np.frombuffer(b"".join(block["drawn"].to_pylist()), "<u2").reshape(len(names), -1)
+    bands = np.array(block["bands"].to_pylist(), "int64")
+    numbers = {name: k for k, name in enumerate(dict.fromkeys(block["class"].to_pylist()))}
+    group = np.array([numbers[name] for name in block["class"].to_pylist()])
+    shingles: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def shingles_of(k: int) -> tuple[np.ndarray, np.ndarray]:
+        if k not in shingles:
+            shingles[k] = weighted_shingles(block["words"][k].values.to_numpy(), weights)
+        return shingles[k]
+
+    likely = []
+    for a in range(len(names)):
+        rest = slice(a + 1, None)
+        alike = (drawn[rest] == drawn[a]).mean(1)
+        wanted = (alike >= LIKELY) & (group[rest] != group[a]) & ((low == high) | (part[rest] != part[a]))
+        for b in (np.flatnonzero(wanted) + a + 1).tolist():
+            if bands[a][(bands[a] == bands[b]).argmax()] == key:  # a pair is compared in the first bucket that it shares
+                likely.append((-alike[b - a - 1], a, b))
+    found = []
+    for _, a, b in sorted(likely):
+        if group[a] != group[b] and similarity(shingles_of(a), shingles_of(b)) >= SIMILAR:
+            group[group == group[b]] = group[a]
+            found.append((names[a], names[b]))
+    columns = [pa.array([pair[k] for pair in found], pa.binary()) for k in (0, 1)]
+    return pa.Table.from_arrays(columns, ["a", "b"])
+
+
 def written(frame: DataFrame, folder: str, name: str) -> DataFrame:
     """``frame`` as a table in the run's shared folder, so that no later step computes it again."""
     frame.write.parquet(f"{folder}/{name}")
@@ -161,68 +207,77 @@ def open_buckets(buckets: DataFrame, classes: DataFrame | None) -> DataFrame:
     return buckets.select("key", "node", "class").join(sizes.where("lo < hi").select("key", "size"), "key")
 
 
-def pairs_of(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts to compare in this turn: members of a bucket with its leaders from other classes."""
-    order = F.xxhash64("node", F.lit(turn))
-    if turn < STAR_ROUNDS:
-        leaders = buckets.groupBy("key").agg(F.min(F.struct(order.alias("order"), "node", "class")).alias("leader"))
-        met = buckets.join(leaders, "key").where("class != leader.class")
-        nearest = met.groupBy("node").agg(F.min("leader").alias("leader"))  # one of its leaders is enough for now
-        return nearest.select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
-    share = F.lit(float(LEADERS_GROW ** (turn - STAR_ROUNDS + 1))) / F.col("size")
-    leads = (F.xxhash64("node", "key").bitwiseAND((1 << 30) - 1) / (1 << 30)) < share
-    leaders = buckets.where(leads).select("key", F.col("node").alias("b"), F.col("class").alias("of_b"))
-    met = buckets.join(leaders, "key").where("class != of_b")
-    return met.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+def leader_pairs(buckets: DataFrame, turn: int) -> DataFrame:
+    """(a, b) for each text that has a leader of another class in one of its buckets; the order of leaders changes by turn."""
+    order = F.xxhash64("node", F.lit(turn)).alias("order")
+    leaders = buckets.groupBy("key").agg(F.min(F.struct(order, "node", "class")).alias("leader"))
+    met = buckets.join(leaders, "key").where("class != leader.class")
+    return met.groupBy(F.col("node").alias("a")).agg(F.min("leader").alias("leader")).select("a", F.col("leader.node").alias("b"))
+
+
+def search_blocks(buckets: DataFrame, texts: DataFrame, weights: Broadcast) -> DataFrame:
+    """Links (a, b) between classes that share a bucket.
+
+    A bucket of more than BLOCK texts is cut into parts, and each two parts are searched together, so no task holds more
+    than two parts.
+    """
+    parts = F.ceil(F.col("size") / BLOCK).cast("int")
+    members = buckets.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    members = members.select("key", "node", "class", "part", other)
+    members = members.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other")
+    blocks = members.join(texts.withColumnRenamed("text_key", "node"), "node").groupBy("key", "low", "high")
+    return blocks.applyInArrow(lambda block: links_in_block(block, weights.value), "a binary, b binary")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, class_id) of every document; the class id is the least doc_id of the class."""
-    spark: SparkSession = docs.sparkSession
+    spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
-    shared = spark.sparkContext.broadcast(word_weights(docs))
-
-    def bands(texts: pa.Array) -> pa.Array:
-        found = (text.values.to_numpy() for text in texts)
-        keys = [band_keys(*weighted_shingles(words, shared.value)) if len(words) else None for words in found]
-        return pa.array(keys, pa.list_(pa.int64()))
+    weights = spark.sparkContext.broadcast(word_weights(docs))
+
+    def draw(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts:
+            drawn = samples(*weighted_shingles(words, weights.value)) if len(words := text.values.to_numpy()) else None
+            found.append(
+                {"bands": None, "drawn": None}
+                if drawn is None
+                else {"bands": band_keys(drawn), "drawn": drawn.astype("<u2").tobytes()}
+            )
+        return pa.array(found, pa.struct([("bands", pa.list_(pa.int64())), ("drawn", pa.binary())]))
 
     def compare(first: pa.Array, second: pa.Array) -> pa.Array:
-        pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(first, second))
-        return pa.array([similarity(a, b, shared.value) for a, b in pairs], pa.float64())
+        pairs = ([weighted_shingles(t.values.to_numpy(), weights.value) for t in pair] for pair in zip(first, second))
+        return pa.array([similarity(a, b) for a, b in pairs], pa.float64())
 
-    drawn = F.arrow_udf(bands, "array<bigint>")("words").alias("bands")
-    sketches = written(texts_of(docs).select("doc_id", "text_key", drawn), folder, "sketches")
+    sketch = F.arrow_udf(draw, "struct<bands:array<bigint>,drawn:binary>")("words").alias("sketch")
+    sketches = written(texts_of(docs).select("*", sketch).select("doc_id", "text_key", "words", "sketch.*"), folder, "sketches")
     nodes = sketches.where("bands is not null").groupBy(F.col("text_key").alias("node")).agg(F.first("bands").alias("bands"))
     buckets = written(open_buckets(nodes.select("node", F.explode("bands").alias("key")), None), folder, "buckets-0")
 
-    candidates = buckets.select(F.col("node").alias("text_key")).distinct()
+    candidates = written(buckets.select(F.col("node").alias("text_key")).distinct(), folder, "candidates")
     few = candidates.count() <= BROADCAST_TEXTS
-    texts = texts_of(docs).join(F.broadcast(candidates) if few else candidates, "text_key", "left_semi")
-    texts = written(texts.groupBy("text_key").agg(F.first("words").alias("words")), folder, "texts")
-
-    links, classes, turn = None, None, 0
-    while (largest := buckets.agg(F.max("size")).first()[0]) is not None:
-        pairs = pairs_of(buckets, turn)
-        for side in ("a", "b"):
-            pairs = pairs.join(texts.select(F.col("text_key").alias(side), F.col("words").alias(f"words_{side}")), side)
-        alike = F.arrow_udf(compare, "double")("words_a", "words_b")
-        found = written(pairs.select("a", "b", alike.alias("alike")).where(F.col("alike") >= SIMILAR), folder, f"links-{turn}")
-        last = turn >= STAR_ROUNDS and LEADERS_GROW ** (turn - STAR_ROUNDS + 1) >= largest
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = components(links, f"{folder}/classes-{turn}")
-        if last:
-            break
-        turn += 1
-        buckets = written(open_buckets(buckets, classes), folder, f"buckets-{turn}")
-
-    labelled = sketches.select("doc_id", "text_key")
-    if classes is None:
-        labelled = labelled.withColumn("class", F.col("text_key"))
-    else:
-        labelled = labelled.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
-        labelled = labelled.withColumn("class", F.coalesce("class", "text_key"))
+    texts = sketches.join(F.broadcast(candidates) if few else candidates, "text_key", "left_semi").groupBy("text_key")
+    texts = written(texts.agg(*[F.first(c).alias(c) for c in ("words", "bands", "drawn")]), folder, "texts")
+
+    links, classes = [], None
+    for turn in range(STAR_ROUNDS + 1):
+        if turn < STAR_ROUNDS:
+            pairs = leader_pairs(buckets, turn)
+            for side in ("a", "b"):
+                pairs = pairs.join(texts.select(F.col("text_key").alias(side), F.col("words").alias(f"words_{side}")), side)
+            alike = F.arrow_udf(compare, "double")("words_a", "words_b")
+            found = pairs.select("a", "b", alike.alias("alike")).where(F.col("alike") >= SIMILAR).select("a", "b")
+        else:
+            found = search_blocks(buckets, texts, weights)
+        links.append(written(found, folder, f"links-{turn}"))
+        classes = components(reduce(DataFrame.union, links), f"{folder}/classes-{turn}")
+        if turn < STAR_ROUNDS:
+            buckets = written(open_buckets(buckets, classes), folder, f"buckets-{turn + 1}")
+
+    labelled = sketches.select("doc_id", "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+    labelled = labelled.withColumn("class", F.coalesce("class", "text_key"))
     ids = labelled.groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return labelled.join(ids, "class").select("doc_id", "text_key", "class_id")
 
