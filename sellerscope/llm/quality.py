@@ -11,6 +11,7 @@ rule is learned and every document is kept.  Texts of any length are measured wh
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 from math import log2
 
@@ -132,7 +133,9 @@ def candidates(rows: list[dict]) -> list[Condition]:
     found = []
     for name in STATISTICS:
         values = sorted(row[name] for row in rows)
-        for threshold in sorted({values[k * (len(values) - 1) // STEPS] for k in range(1, STEPS + 1)}):
+        steps = {values[k * (len(values) - 1) // STEPS] for k in range(STEPS + 1)}
+        steps |= {values[k] for v in steps if (k := bisect_right(values, v)) < len(values)}  # right above a common value
+        for threshold in sorted(steps):
             found += [Condition(name, True, threshold), Condition(name, False, threshold)]
     return found
 
