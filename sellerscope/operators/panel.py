@@ -63,6 +63,9 @@ def rollup(
     ``freq`` is ``month`` (period = month end) or ``week`` (period = Monday on or before the date).  Shares,
     rates and scores are summed too, as the panel is defined; ``rate_agg="mean"`` averages them instead (counts
     are always summed), which keeps weekly shares on their 0-100 scale in a monthly rollup.
+
+    Rates are rounded to 9 decimals: a sum of doubles differs in its last digits with the order of the rows, and
+    periods with equal rows must stay equal for every later comparison.
     """
     if rate_agg not in ("sum", "mean"):
         raise ValueError(f"rate_agg must be 'sum' or 'mean', not {rate_agg!r}")
@@ -71,8 +74,9 @@ def rollup(
 
     def agg(m: str):
         if rate_agg == "mean" and m not in COUNT_MEASURES:
-            return F.coalesce(F.avg(m), F.lit(0.0))
-        return F.coalesce(F.sum(m), F.lit(0).cast(types[m]))
+            return F.coalesce(F.round(F.avg(m), 9), F.lit(0.0))
+        total = F.sum(m) if types[m] == "bigint" else F.round(F.sum(m), 9)
+        return F.coalesce(total, F.lit(0).cast(types[m]))
 
     return rows.groupBy("term", period_of(freq)("report_date").alias("period")).agg(
         *[agg(m).cast(types[m]).alias(m) for m in names]

@@ -1,70 +1,18 @@
-"""Bounded-memory summaries of search terms: heavy hitters and distinct counts.
-
-Heavy hitters use Misra-Gries summaries.  Each partition counts its terms and keeps at most ``k`` counters,
-each lowered by the (k+1)-th largest count, so a counter under-estimates its term by at most n_p / (k + 1) for a
-partition of n_p rows.  Summing the per-partition counters per term is a merge of the summaries: the summed
-estimate never exceeds the true count and falls short of it by at most N / (k + 1) over all N rows.  Only
-``k`` rows per partition travel through the shuffle, however many distinct terms there are.
-"""
+"""Frequent search terms and distinct counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "term string, est bigint, rows bigint"
-
-
-def misra_gries(k: int):
-    """A ``mapInPandas`` function that turns a partition's ``term`` column into at most ``k`` counters.
-
-    It also emits one row with a null term whose ``rows`` is the partition's row count.  The function is
-    self-contained (it needs only pandas on the executors), so it ships by value.
-    """
-
-    def reduce_counters(counts: pd.Series) -> pd.Series:
-        # Keep the k largest counters, each lowered by the (k+1)-th largest count (0 if there are at most k).
-        if len(counts) <= k:
-            return counts
-        top = counts.nlargest(k + 1)
-        kept = top.iloc[:k] - top.iloc[-1]
-        return kept[kept > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            vc = batch["term"].value_counts(sort=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = reduce_counters(counts)
-        if counts is not None and len(counts):
-            counts = reduce_counters(counts)
-            yield pd.DataFrame({"term": counts.index.astype(object), "est": counts.values.astype("int64"),
-                                "rows": 0})
-        yield pd.DataFrame({"term": [None], "est": [0], "rows": [n]})
-
-    return summarize
-
 
-def heavy_hitters(terms: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Terms holding at least ``share`` of all rows, with an estimate within ``slack`` x N of the true count.
+def heavy_hitters(terms: DataFrame, share: float = 0.01) -> DataFrame:
+    """Terms that hold at least ``share`` of all rows, with their row counts.
 
-    Summaries keep k = ceil(1 / (slack / 2)) counters, so the estimate is low by at most slack / 2 x N.  A term
-    is reported when its estimate reaches (share - slack / 2) x N: every term at ``share`` is reported and no
-    reported term holds fewer than (share - slack / 2) x N rows.
+    Counts are exact.  Each task adds up its own terms first, so a hot term costs one row per task in the shuffle.
     """
-    k = int(-(-2 // slack))
-    summaries = terms.select("term").mapInPandas(misra_gries(k), SUMMARY_SCHEMA)
-    totals = summaries.groupBy("term").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    n = totals.where(F.col("term").isNull()).select("rows").scalar()
-    counters = totals.where(F.col("term").isNotNull())
-    keep = F.col("est") >= (share - slack / 2) * n
-    return counters.where(keep).select("term", F.col("est").cast("bigint").alias("est_rows"))
+    counts = terms.groupBy("term").agg(F.count(F.lit(1)).alias("est_rows"))
+    return counts.where(F.col("est_rows") >= share * terms.agg(F.count(F.lit(1))).scalar())
 
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.

@@ -18,8 +18,8 @@ def _sp_term_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer search terms holding at least 1% of all kept report rows, with estimated row counts."""
-    return S.heavy_hitters(_sp_term_rows(spark, data_dir), share=0.01, slack=0.001)
+    """Customer search terms holding at least 1% of all kept report rows, with their row counts."""
+    return S.heavy_hitters(_sp_term_rows(spark, data_dir), share=0.01)
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ from sellerscope.functions.cleaning import MONEY, clean_money, parse_report_date
 from sellerscope.session import run_dir
 from sellerscope.sources.tables import LINE_KEY, read_raw, table_path
 
-# Files picked up per trigger; bounded so one trigger never has to read the whole backlog.
-FILES_PER_TRIGGER = 1
+# Bytes of new files picked up per trigger, so that a backlog takes few triggers and none reads all of it at once.
+BYTES_PER_TRIGGER = 256 << 30
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -34,12 +34,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = FILES_PER_TRIGGER) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = BYTES_PER_TRIGGER) -> DataFrame:
     """A landing table read as a stream: a table folder is watched for new files; a single-file table is
     picked from its folder by name."""
     path = table_path(data_dir, name)
     schema = read_raw(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir.rstrip("/"))

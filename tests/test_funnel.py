@@ -168,3 +168,16 @@ def test_rollup_can_average_rates(spark, tmp_path):
     assert (averaged.query_volume, averaged.impression_share) == (30, 50.0)
     with pytest.raises(ValueError):
         P.rollup(kept, "quarter")
+
+
+def test_months_with_equal_sums_are_constant(spark, tmp_path):
+    """Weekly shares that add up to the same in every month, in another order each month, make no trend."""
+    shares = [0.1, 0.2, 0.3, 0.7]
+    rows = [
+        {"file_id": 1, "line_no": 100 * m + w, "report_date": f"2025-0{m}-0{w + 1}", "search_query": "t", "query_volume": m,
+         "impression_share": shares[(w + m) % 4], "click_share": shares[(w * 3 + m) % 4], "purchase_share": 1.0}
+        for m in range(1, 7) for w in range(4)
+    ]
+    d = write_tables(str(tmp_path / "equal"), search_funnel=rows)
+    assert FN.correlation_strength(spark, d).count() == 0
+    assert {r.r2 for r in FN.linear_trend(spark, d).where("metric = 'impression_share'").collect()} == {0.0}

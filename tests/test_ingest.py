@@ -97,3 +97,15 @@ def test_term_series_selects_exact_terms(spark, small_dir):
     rows = term_series(panel, [term]).collect()
     assert rows and all(r.term == term for r in rows)
     assert [r.period for r in rows] == sorted(r.period for r in rows)
+
+
+def test_catalog_of_workbooks_without_a_data_sheet(spark, tmp_path):
+    names = {1: ["Sheet1"], 2: [], 3: ["Sheet1", "Data"], 4: None}
+    rows = [
+        {"file_id": k, "file_name": f"SP_Ad_product_{k}.xlsx", "size_bytes": 1, "modified_at": dt.datetime(2025, 1, 1),
+         "sheet_names": sheets}
+        for k, sheets in names.items()
+    ]
+    d = write_tables(str(tmp_path / "sheets"), report_files=rows)
+    found = {r.file_id: r.sheet for r in IN.catalog_frame(spark, d).collect()}
+    assert found == {1: "Sheet1", 2: None, 3: "Data", 4: None}

@@ -6,22 +6,12 @@ import collections
 import math
 
 import duckdb
-import pandas as pd
 
-from sellerscope.operators import sketches as S
 from sellerscope.plans import funnel as FN
 from sellerscope.plans import sketches as SK
 from tests.helpers import write_tables
 
 
-def test_misra_gries_reduction_bounds_error():
-    batch = pd.DataFrame({"term": ["a"] * 50 + ["b"] * 30 + ["c"] * 10 + ["d"] * 5 + ["e"] * 5})
-    out = pd.concat(list(S.misra_gries(2)(iter([batch]))))
-    kept = dict(zip(out["term"], out["est"]))
-    assert kept == {"a": 40, "b": 20, None: 0}  # lowered by the third largest count, 10
-    assert out["rows"].sum() == 100
-
-
 def test_heavy_hitters_against_exact_counts(spark, tmp_path):
     # A skewed term list: one term holds a third of the rows, a long tail holds the rest.
     terms = ["hot"] * 3000 + [f"t{i % 50}" for i in range(3000)] + [f"rare{i}" for i in range(3000)]
