@@ -16,20 +16,26 @@ from pyspark.sql import functions as F
 
 from sellerscope.functions import rules
 from sellerscope.functions.cleaning import MONEY, clean_double, clean_money
-from sellerscope.sources.tables import once_per_line
+from sellerscope.sources.tables import LINE_KEY, once_per_line
 
 MATCH_TYPES = ["EXACT", "PHRASE", "BROAD"]
 
-# Columns of the per-(asin, term) rollup.
-ROLLUP_COLUMNS = ["asin", "term", "rank", "share", "impressions", "clicks", "spend", "orders", "sales"]
+# Measures of a search term row: means of the first two, sums of the others.
+MEANS = ["rank", "share"]
+SUMS = {"impressions": "bigint", "clicks": "bigint", "spend": MONEY, "orders": "bigint", "sales": MONEY}
 
 
-def sp_rows(sp_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
+def _each_line_once(rows: DataFrame, columns: list[str] | None) -> DataFrame:
+    """Each line once, with the line key and ``columns`` (None for all): nothing else is read or shuffled."""
+    return once_per_line(rows if columns is None else rows.select(*LINE_KEY, *columns))
+
+
+def sp_rows(sp_search_terms: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Sponsored Products rows, each line once, with a term, cleaned and typed.
 
     Columns: file_id, line_no, report_date, campaign_name, match_type, term, rank, share (cleaned, not
-    rescaled), impressions, clicks, spend, orders (7-day), sales (7-day).  Only these columns travel through
-    the shuffle that drops copied lines.
+    rescaled), impressions, clicks, spend, orders (7-day), sales (7-day).  ``columns`` names those a job needs
+    beside the line key.
     """
     df = sp_search_terms.where(F.col("customer_search_term").isNotNull()).select(
         "file_id",
@@ -46,10 +52,10 @@ def sp_rows(sp_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
         F.col("orders_7d").cast("bigint").alias("orders"),
         clean_money("sales_7d").alias("sales"),
     )
-    return once_per_line(df) if dedupe else df
+    return _each_line_once(df, columns)
 
 
-def sb_rows(sb_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
+def sb_rows(sb_search_terms: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Sponsored Brands rows, each line once, with a term, cleaned, typed and attribution resolved.
 
     orders and sales are the 14-day pair when 14-day orders exist, else the 7-day pair; ``window`` says which.
@@ -71,7 +77,7 @@ def sb_rows(sb_search_terms: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(use_14, clean_money("sales_14d")).otherwise(clean_money("sales_7d")).alias("sales"),
         F.when(use_14, F.lit(14)).otherwise(F.lit(7)).alias("window"),
     )
-    return once_per_line(df) if dedupe else df
+    return _each_line_once(df, columns)
 
 
 def asin_campaigns(advertised_products: DataFrame) -> DataFrame:
@@ -89,48 +95,43 @@ def scope_to_asin(rows: DataFrame, bridge: DataFrame) -> DataFrame:
 
 
 def _partial_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums, and counts for the means, of the measures that ``rows`` has."""
+    means = [m for m in MEANS if m in rows.columns]
     return rows.groupBy(*keys).agg(
-        F.sum("rank").alias("rank_sum"),
-        F.count("rank").alias("rank_n"),
-        F.sum("share").alias("share_sum"),
-        F.count("share").alias("share_n"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("clicks").alias("clicks"),
-        F.sum("spend").alias("spend"),
-        F.sum("orders").alias("orders"),
-        F.sum("sales").alias("sales"),
+        *[F.sum(m).alias(f"{m}_sum") for m in means],
+        *[F.count(m).alias(f"{m}_n") for m in means],
+        *[F.sum(m).alias(m) for m in SUMS if m in rows.columns],
     )
 
 
+def zero_filled(name: str, type_name: str):
+    """The summed column ``name`` in its type, 0 where nothing was summed."""
+    return F.coalesce(F.col(name), F.lit(0)).cast(type_name).alias(name)
+
+
 def _finish_rollup(sums: DataFrame, keys: list[str]) -> DataFrame:
-    zero_long, zero_money = F.lit(0).cast("bigint"), F.lit(0).cast(MONEY)
     return sums.select(
         *keys,
-        F.try_divide(F.col("rank_sum"), F.col("rank_n")).alias("rank"),
-        F.try_divide(F.col("share_sum"), F.col("share_n")).alias("share"),
-        F.coalesce("impressions", zero_long).cast("bigint").alias("impressions"),
-        F.coalesce("clicks", zero_long).cast("bigint").alias("clicks"),
-        F.coalesce("spend", zero_money).cast(MONEY).alias("spend"),
-        F.coalesce("orders", zero_long).cast("bigint").alias("orders"),
-        F.coalesce("sales", zero_money).cast(MONEY).alias("sales"),
+        *[F.try_divide(F.col(f"{m}_sum"), F.col(f"{m}_n")).alias(m) for m in MEANS if f"{m}_n" in sums.columns],
+        *[zero_filled(m, type_name) for m, type_name in SUMS.items() if m in sums.columns],
     )
 
 
 def campaign_term_sums(rows: DataFrame) -> DataFrame:
     """Per (campaign, term): summed impressions, clicks, spend, orders and sales (nulls add nothing)."""
     return rows.groupBy("campaign_name", "term").agg(
-        *[F.sum(c).alias(c) for c in ["impressions", "clicks", "spend", "orders", "sales"]]
+        *[F.sum(c).alias(c) for c in SUMS]
     )
 
 
 def term_rollup(rows: DataFrame, bridge: DataFrame) -> DataFrame:
     """Per (asin, term): mean rank and share over non-null values; summed impressions, clicks, spend, orders
-    and sales (nulls add nothing, all-null 0).  Shares are not rescaled."""
+    and sales (nulls add nothing, all-null 0).  Shares are not rescaled.  Measures that ``rows`` lacks are left
+    out."""
     per_campaign = _partial_sums(rows, ["campaign_name", "term"])
     scoped = per_campaign.join(bridge, "campaign_name")
     summed = scoped.groupBy("asin", "term").agg(
-        *[F.sum(c).alias(c) for c in
-          ["rank_sum", "rank_n", "share_sum", "share_n", "impressions", "clicks", "spend", "orders", "sales"]]
+        *[F.sum(c).alias(c) for c in per_campaign.columns if c not in ("campaign_name", "term")]
     )
     return _finish_rollup(summed, ["asin", "term"])
 

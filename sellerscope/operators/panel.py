@@ -40,17 +40,18 @@ def period_of(freq: str):
         raise ValueError(f"frequency must be one of {sorted(FREQUENCIES)}, not {freq!r}") from None
 
 
-def funnel_rows(search_funnel: DataFrame, dedupe: bool = True) -> DataFrame:
+def funnel_rows(search_funnel: DataFrame, measures: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Kept funnel rows: each line once, a parsable date and a non-null term (exact text).
 
-    Columns: file_id, line_no, term, report_date (date) and the ten measures as landed.
+    Columns: file_id, line_no, term, report_date (date) and ``measures`` as landed (None for all ten).  Name those a
+    job needs: no others are read or travel through the shuffle that drops copied lines.
     """
     df = search_funnel.select(
         "file_id",
         "line_no",
         F.col("search_query").alias("term"),
         parse_report_date("report_date").alias("report_date"),
-        *MEASURE_NAMES,
+        *(MEASURE_NAMES if measures is None else measures),
     ).where(F.col("term").isNotNull() & F.col("report_date").isNotNull())
     return once_per_line(df) if dedupe else df
 
@@ -58,7 +59,8 @@ def funnel_rows(search_funnel: DataFrame, dedupe: bool = True) -> DataFrame:
 def rollup(
     rows: DataFrame, freq: str = "month", measures: list[str] | None = None, rate_agg: str = "sum"
 ) -> DataFrame:
-    """Sum every measure per (term, period); nulls add nothing and an all-null group gives 0.
+    """Sum ``measures`` (by default all that ``rows`` has) per (term, period); nulls add nothing and an all-null group
+    gives 0.
 
     ``freq`` is ``month`` (period = month end) or ``week`` (period = Monday on or before the date).  Shares,
     rates and scores are summed too, as the panel is defined; ``rate_agg="mean"`` averages them instead (counts
@@ -69,7 +71,7 @@ def rollup(
     """
     if rate_agg not in ("sum", "mean"):
         raise ValueError(f"rate_agg must be 'sum' or 'mean', not {rate_agg!r}")
-    names = measures or MEASURE_NAMES
+    names = measures or [m for m in MEASURE_NAMES if m in rows.columns]
     types = dict(MEASURES)
 
     def agg(m: str):
@@ -111,7 +113,7 @@ def observed_periods(search_funnel: DataFrame, freq: str = "month") -> DataFrame
     Copies of a line do not change which periods occur, so no dedupe is needed: the scan reads two columns and
     the distinct periods collapse map-side to at most one row per period per task.
     """
-    rows = funnel_rows(search_funnel, dedupe=False)
+    rows = funnel_rows(search_funnel, [], dedupe=False)
     return rows.select(period_of(freq)("report_date").alias("period")).distinct()
 
 

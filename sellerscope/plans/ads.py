@@ -16,6 +16,7 @@ from sellerscope.functions.cleaning import clean_double, clean_money
 from sellerscope.operators import ads as A
 from sellerscope.operators import panel as P
 from sellerscope.operators import trends as T
+from sellerscope.operators.ranking import number_rows
 from sellerscope.session import run_dir
 from sellerscope.sources.sinks import write_report_csv, write_table
 from sellerscope.sources.tables import once_per_line, read_raw
@@ -30,14 +31,14 @@ OPPORTUNITIES = 10
 
 # --- shared inputs ---------------------------------------------------------------------------------------
 
-def sp_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sponsored Products rows once per line, with a term, cleaned and typed."""
-    return A.sp_rows(read_raw(spark, data_dir, "sp_search_terms"))
+def sp_terms(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Sponsored Products rows once per line, with a term: the line key and ``columns``, cleaned and typed."""
+    return A.sp_rows(read_raw(spark, data_dir, "sp_search_terms"), columns)
 
 
-def sb_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sponsored Brands rows once per line, with a term, cleaned, attribution resolved."""
-    return A.sb_rows(read_raw(spark, data_dir, "sb_search_terms"))
+def sb_terms(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Sponsored Brands rows once per line, with a term: the line key and ``columns``, attribution resolved."""
+    return A.sb_rows(read_raw(spark, data_dir, "sb_search_terms"), columns)
 
 
 def bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +51,20 @@ def baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.product_baselines(read_raw(spark, data_dir, "business_report"))
 
 
-def product_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (asin, term): mean rank and share (not rescaled), summed impressions, clicks, spend, orders, sales."""
-    return A.term_rollup(sp_terms(spark, data_dir), bridge(spark, data_dir))
+ALL_MEASURES = [*A.MEANS, *A.SUMS]
+
+
+def product_rollup(spark: SparkSession, data_dir: str, measures: list[str]) -> DataFrame:
+    """Per (asin, term) the named measures: mean rank and share (not rescaled), summed impressions, clicks, spend,
+    orders, sales."""
+    return A.term_rollup(sp_terms(spark, data_dir, ["campaign_name", "term", *measures]), bridge(spark, data_dir))
+
+
+def product_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct (asin, term) pairs: search terms of the campaigns that advertise each ASIN."""
+    rows = read_raw(spark, data_dir, "sp_search_terms").select("campaign_name", F.col("customer_search_term").alias("term"))
+    rows = rows.where(F.col("term").isNotNull()).distinct()
+    return A.scope_to_asin(rows, bridge(spark, data_dir)).select("asin", "term").distinct()
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +79,7 @@ def term_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     observed months; the grid itself is never built.
     """
     raw = read_raw(spark, data_dir, "search_funnel")
-    rolled = P.rollup(P.funnel_rows(raw), "month", ["query_volume"])
+    rolled = P.rollup(P.funnel_rows(raw, ["query_volume"]), "month")
     periods = P.observed_periods(raw, "month").select(F.count(F.lit(1))).scalar()
     totals = rolled.groupBy("term").agg(F.sum("query_volume").alias("volume"))
     return totals.select("term", (F.col("volume") / periods).alias("avg_volume"))
@@ -83,23 +95,23 @@ def with_avg_volume(terms: DataFrame, volumes: DataFrame) -> DataFrame:
 
 def scope_to_asin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Sponsored Products row once per ASIN its campaign advertises."""
-    scoped = A.scope_to_asin(sp_terms(spark, data_dir), bridge(spark, data_dir))
+    scoped = A.scope_to_asin(sp_terms(spark, data_dir, ["campaign_name", "term"]), bridge(spark, data_dir))
     return scoped.select("asin", "file_id", "line_no", "campaign_name", "term")
 
 
 def term_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (asin, term): mean rank and share, summed impressions, clicks, spend, orders and sales."""
-    return product_rollup(spark, data_dir)
+    return product_rollup(spark, data_dir, ALL_MEASURES)
 
 
 def normalize_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ASIN's term shares on a 0-100 scale (fractions when the ASIN's largest share is <= 1)."""
-    normalized = A.normalize_share(product_rollup(spark, data_dir), ["asin"])
+    normalized = A.normalize_share(product_rollup(spark, data_dir, ["share"]), ["asin"])
     return normalized.select("asin", "term", "share", "share_pct")
 
 
 def _product_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    normalized = A.normalize_share(product_rollup(spark, data_dir), ["asin"])
+    normalized = A.normalize_share(product_rollup(spark, data_dir, ALL_MEASURES), ["asin"])
     return A.ad_ratios(normalized).drop("share").withColumnRenamed("share_pct", "share")
 
 
@@ -116,7 +128,7 @@ def attach_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    terms = product_rollup(spark, data_dir).withColumn("acr", A.acr())
+    terms = product_rollup(spark, data_dir, ["rank", "clicks", "orders"]).withColumn("acr", A.acr())
     terms = A.attach_baseline(terms, baselines(spark, data_dir))
     return A.categorize(terms.withColumn("delta", A.baseline_delta()))
 
@@ -138,7 +150,7 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_orders(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Each (asin, term) with its orders, tiered at ``min_orders``."""
-    terms = product_rollup(spark, data_dir)
+    terms = product_rollup(spark, data_dir, ["orders"])
     tier = F.when(F.col("orders") >= min_orders, "at_least_3").otherwise("under_3")
     return terms.select("asin", "term", "orders", tier.alias("tier"))
 
@@ -168,7 +180,7 @@ BRAND_REPORT_COLUMNS = ["term", "rank", "share", "impressions", "clicks", "ctr",
 
 
 def brand_term_report_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    rolled = A.brand_rollup(sb_terms(spark, data_dir))
+    rolled = A.brand_rollup(sb_terms(spark, data_dir, ["term", *ALL_MEASURES]))
     ratios = A.ad_ratios(A.normalize_share(rolled, []))
     return ratios.drop("share").withColumnRenamed("share_pct", "share").select(*BRAND_REPORT_COLUMNS)
 
@@ -186,9 +198,9 @@ def brand_term_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def asin_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ASIN: distinct terms, total impressions, clicks, spend, orders and sales, ACoS, ACR and baseline."""
-    per_asin = product_rollup(spark, data_dir).groupBy("asin").agg(
+    per_asin = product_rollup(spark, data_dir, [*A.SUMS]).groupBy("asin").agg(
         F.count(F.lit(1)).alias("terms"),
-        *[F.sum(c).alias(c) for c in ["impressions", "clicks", "spend", "orders", "sales"]],
+        *[F.sum(c).alias(c) for c in A.SUMS],
     )
     ratios = per_asin.select(
         "asin", "terms", "impressions", "clicks", F.col("spend").cast("decimal(18,2)").alias("spend"), "orders",
@@ -202,9 +214,10 @@ def asin_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign: ASINs it advertises, distinct search terms, totals of impressions, clicks, spend, orders
     and sales, with ACoS and ACR.  Totals are over the campaign's own rows, never multiplied by its ASINs."""
-    per_campaign = A.campaign_term_sums(sp_terms(spark, data_dir)).groupBy("campaign_name").agg(
+    rows = sp_terms(spark, data_dir, ["campaign_name", "term", *A.SUMS])
+    per_campaign = A.campaign_term_sums(rows).groupBy("campaign_name").agg(
         F.count(F.lit(1)).alias("terms"),
-        *[F.sum(c).alias(c) for c in ["impressions", "clicks", "spend", "orders", "sales"]],
+        *[F.sum(c).alias(c) for c in A.SUMS],
     )
     asins = bridge(spark, data_dir).groupBy("campaign_name").agg(F.count(F.lit(1)).alias("asins"))
     joined = per_campaign.join(asins, "campaign_name", "left")
@@ -225,9 +238,10 @@ def campaign_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def wasted_spend_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ASIN, search terms that cost money but brought no orders, most spend first: candidates for negative
     keywords.  position numbers them within the ASIN by spend descending, then term."""
-    terms = product_rollup(spark, data_dir).where((F.col("spend") > 0) & (F.col("orders") == 0))
-    order = Window.partitionBy("asin").orderBy(F.desc("spend"), F.asc("term"))
-    return terms.select("asin", F.row_number().over(order).alias("position"), "term", "clicks", "spend")
+    terms = product_rollup(spark, data_dir, ["clicks", "spend", "orders"])
+    terms = terms.where((F.col("spend") > 0) & (F.col("orders") == 0))
+    numbered = number_rows(terms, ["asin"], [F.desc("spend"), F.asc("term")])
+    return numbered.select("asin", "position", "term", "clicks", "spend")
 
 
 # --- targeting and competition ---------------------------------------------------------------------------
@@ -246,7 +260,7 @@ def _sb_flags(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame
 
 def sp_targeting_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each (asin, term) is bid on as an exact, phrase or broad keyword in the ASIN's campaigns."""
-    pairs = product_rollup(spark, data_dir).select("asin", "term")
+    pairs = product_terms(spark, data_dir)
     flagged = _flags(spark, data_dir, pairs)
     return flagged.select(
         "asin", "term", *[rules.targeted_flag(f"sp_{m.lower()}").alias(f"sp_{m.lower()}") for m in A.MATCH_TYPES]
@@ -276,7 +290,7 @@ def _coverage(flagged: DataFrame) -> list:
 
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which SP and SB match types target each (asin, term), and which do not."""
-    pairs = product_rollup(spark, data_dir).select("asin", "term")
+    pairs = product_terms(spark, data_dir)
     flagged = _sb_flags(spark, data_dir, _flags(spark, data_dir, pairs))
     return flagged.select("asin", "term", *_coverage(flagged))
 
@@ -315,7 +329,7 @@ TOP_SHARE_COLUMNS = [f"{kind}_share_{i}" for kind in ("click", "conversion") for
 
 def attach_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-three product shares of each (asin, term) from the top search terms report."""
-    pairs = product_rollup(spark, data_dir).select("asin", "term")
+    pairs = product_terms(spark, data_dir)
     return pairs.join(top_terms(spark, data_dir), "term", "left").select("asin", "term", *TOP_SHARE_COLUMNS)
 
 
@@ -344,7 +358,7 @@ def brand_competition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def _endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir, "search_funnel")
     panel = P.fill_observed_periods(
-        P.rollup(P.funnel_rows(raw), "month", [m for _, m in T.ENDPOINT_METRICS]), P.observed_periods(raw, "month")
+        P.rollup(P.funnel_rows(raw, [m for _, m in T.ENDPOINT_METRICS]), "month"), P.observed_periods(raw, "month")
     )
     return T.trend_labels(T.endpoint_trends(panel))
 
@@ -364,13 +378,13 @@ def with_trends(terms: DataFrame, labels: DataFrame) -> DataFrame:
 
 def attach_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel endpoint trend labels of each (asin, term), 'N/A' where the funnel report lacks the term."""
-    pairs = product_rollup(spark, data_dir).select("asin", "term")
+    pairs = product_terms(spark, data_dir)
     return with_trends(pairs, _endpoint_labels(spark, data_dir))
 
 
 def attach_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean monthly search volume of each (asin, term) from the funnel report, 0 when absent."""
-    pairs = product_rollup(spark, data_dir).select("asin", "term")
+    pairs = product_terms(spark, data_dir)
     return with_avg_volume(pairs, term_avg_volume(spark, data_dir))
 
 
@@ -383,7 +397,8 @@ SCORECARD_COLUMNS = [
 
 def scorecard_frame(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """Terms with at least ``min_orders`` orders per ASIN, shares rescaled among the kept terms, categorised."""
-    kept = product_rollup(spark, data_dir).where(F.col("orders") >= min_orders)
+    kept = product_rollup(spark, data_dir, ["rank", "share", "impressions", "clicks", "orders"])
+    kept = kept.where(F.col("orders") >= min_orders)
     terms = A.normalize_share(kept, ["asin"]).drop("share").withColumnRenamed("share_pct", "share")
     terms = A.attach_baseline(terms.withColumn("acr", A.acr()), baselines(spark, data_dir))
     terms = terms.withColumn("delta", A.baseline_delta())
@@ -404,8 +419,8 @@ def impression_share_scorecard(spark: SparkSession, data_dir: str, out_dir: str
 def action_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard terms numbered within (asin, category) by orders descending, then term."""
     card = scorecard_frame(spark, data_dir)
-    order = Window.partitionBy("asin", "category").orderBy(F.desc("orders"), F.asc("term"))
-    return card.select("asin", "category", F.row_number().over(order).alias("position"), "term", "orders")
+    numbered = number_rows(card.select("asin", "category", "term", "orders"), ["asin", "category"], [F.desc("orders"), F.asc("term")])
+    return numbered.select("asin", "category", "position", "term", "orders")
 
 
 def filter_scorecard(
@@ -455,7 +470,7 @@ def all_terms_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def low_order_terms(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
     """(asin, term) pairs with fewer than ``min_orders`` orders, with clicks, spend and mean search volume."""
-    low = product_rollup(spark, data_dir).where(F.col("orders") < min_orders)
+    low = product_rollup(spark, data_dir, ["clicks", "spend", "orders"]).where(F.col("orders") < min_orders)
     return with_avg_volume(low.select("asin", "term", "orders", "clicks", "spend"), term_avg_volume(spark, data_dir))
 
 
@@ -484,21 +499,19 @@ def low_order_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return table
 
 
-def _ranked_by_volume(low: DataFrame) -> DataFrame:
-    order = Window.partitionBy("asin").orderBy(F.desc("avg_volume"), F.asc("term"))
-    return low.select("asin", F.row_number().over(order).alias("position"), "term", "orders", "avg_volume")
-
-
 def high_volume_opportunities(spark: SparkSession, data_dir: str, k: int = OPPORTUNITIES) -> DataFrame:
     """Per ASIN, the top ``k`` low-order terms with mean search volume of at least 1,000, by volume."""
     low = low_order_terms(spark, data_dir).where(F.col("avg_volume") >= HIGH_VOLUME)
-    return _ranked_by_volume(low).where(F.col("position") <= k)
+    order = Window.partitionBy("asin").orderBy(F.desc("avg_volume"), F.asc("term"))
+    ranked = low.select("asin", F.row_number().over(order).alias("position"), "term", "orders", "avg_volume")
+    return ranked.where(F.col("position") <= k)
 
 
 def low_volume_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ASIN, every low-order term with mean search volume below 1,000, by volume."""
     low = low_order_terms(spark, data_dir).where(F.col("avg_volume") < HIGH_VOLUME)
-    return _ranked_by_volume(low)
+    numbered = number_rows(low, ["asin"], [F.desc("avg_volume"), F.asc("term")])
+    return numbered.select("asin", "position", "term", "orders", "avg_volume")
 
 
 # --- report tables as loaded -----------------------------------------------------------------------------

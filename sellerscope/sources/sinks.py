@@ -7,13 +7,21 @@ plan is computed once, and the lineage of everything downstream starts at the wr
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows dealt by the partition columns, so that a value's rows meet in few files.
+
+    Adaptive execution sizes the tasks: it splits those of a large value and joins those of small ones.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in partition_by])
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet (optionally partitioned) to a new ``path`` and return the table read back."""
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    rows = clustered(df, partition_by) if partition_by else df
+    writer = rows.write.mode("errorifexists").partitionBy(*partition_by or [])
     writer.parquet(path)
     table = df.sparkSession.read.parquet(path)
     return table.select(*df.columns)
@@ -24,8 +32,7 @@ def write_report_csv(df: DataFrame, path: str, partition_by: list[str] | None =
 
     Fields with commas or quotes are quoted and quotes are doubled, so any spreadsheet reads the export.
     """
-    writer = df.write.mode("errorifexists").option("header", True).option("escape", '"')
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    rows = clustered(df, partition_by) if partition_by else df
+    writer = rows.write.mode("errorifexists").option("header", True).option("escape", '"')
+    writer.partitionBy(*partition_by or []).csv(path)
     return path

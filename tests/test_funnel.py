@@ -33,7 +33,7 @@ def panel_case(tmp_path):
 
 
 def test_monthly_panel_fills_observed_months(spark, panel_case):
-    got = {(r.term, r.period): r.query_volume for r in FN.monthly_panel(spark, panel_case).collect()}
+    got = {(r.term, r.period): r.query_volume for r in FN.term_panel(spark, panel_case).collect()}
     assert got == {
         ("a", dt.date(2025, 1, 31)): 150, ("a", dt.date(2025, 3, 31)): 80,
         ("b", dt.date(2025, 1, 31)): 7, ("b", dt.date(2025, 3, 31)): 0,
@@ -63,7 +63,7 @@ def test_panel_summary_and_empty_input(spark, panel_case, tmp_path):
 def test_panel_keeps_sums_and_grid_size(spark, data_root):
     d = f"{data_root}/sf0.001"
     rolled = FN.rollup_monthly(spark, d)
-    panel = FN.monthly_panel(spark, d)
+    panel = FN.term_panel(spark, d)
     terms, periods = rolled.select("term").distinct().count(), rolled.select("period").distinct().count()
     assert panel.count() == terms * periods
     raw = {r.period: r.v for r in rolled.groupBy("period").agg({"query_volume": "sum"}).withColumnRenamed(

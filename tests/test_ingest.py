@@ -87,12 +87,12 @@ def test_refresh_writes_every_output(spark, small_dir, out_dir):
     got = {r.output: (r.path, r.rows) for r in report_refresh(spark, small_dir, out_dir).collect()}
     assert {"report_file_catalog", "sqp_ingest", "funnel_panel_monthly", "term_trends", "product_term_report",
             "brand_term_report", "impression_share_scorecard", "low_order_report", "all_terms_report"} <= set(got)
-    assert got["funnel_panel_monthly"][1] == FN.monthly_panel(spark, small_dir).count()
+    assert got["funnel_panel_monthly"][1] == FN.term_panel(spark, small_dir).count()
     assert got["impression_share_scorecard"][1] == AD.scorecard_frame(spark, small_dir).count()
 
 
 def test_term_series_selects_exact_terms(spark, small_dir):
-    panel = FN.monthly_panel(spark, small_dir)
+    panel = FN.term_panel(spark, small_dir)
     term = panel.select("term").orderBy("term").first().term
     rows = term_series(panel, [term]).collect()
     assert rows and all(r.term == term for r in rows)
