@@ -288,6 +288,12 @@ def _coverage(flagged: DataFrame) -> list:
     return [rules.joined_names(flags, True).alias("targeted"), rules.joined_names(flags, False).alias("untargeted")]
 
 
+def with_keyword_flags(spark: SparkSession, data_dir: str, terms: DataFrame) -> DataFrame:
+    """Adds 'Targeted' or 'Not Targeted' per ad type and match type to rows keyed by asin and term."""
+    flagged = _sb_flags(spark, data_dir, _flags(spark, data_dir, terms))
+    return flagged.select(*terms.columns, *[rules.targeted_flag(c).alias(c) for _, c in COVERAGE_NAMES])
+
+
 def match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which SP and SB match types target each (asin, term), and which do not."""
     pairs = product_terms(spark, data_dir)
@@ -355,7 +361,7 @@ def brand_competition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- funnel context for ad terms -------------------------------------------------------------------------
 
-def _endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir, "search_funnel")
     panel = P.fill_observed_periods(
         P.rollup(P.funnel_rows(raw, [m for _, m in T.ENDPOINT_METRICS]), "month"), P.observed_periods(raw, "month")
@@ -379,7 +385,7 @@ def with_trends(terms: DataFrame, labels: DataFrame) -> DataFrame:
 def attach_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel endpoint trend labels of each (asin, term), 'N/A' where the funnel report lacks the term."""
     pairs = product_terms(spark, data_dir)
-    return with_trends(pairs, _endpoint_labels(spark, data_dir))
+    return with_trends(pairs, endpoint_labels(spark, data_dir))
 
 
 def attach_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -458,14 +464,12 @@ def all_terms_report(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = _product_ratios(spark, data_dir).select(
         "asin", "term", "rank", "share", "impressions", "clicks", "ctr", "orders", "acr"
     )
-    flagged = _sb_flags(spark, data_dir, _flags(spark, data_dir, terms))
-    flag_cols = [rules.targeted_flag(c).alias(c) for _, c in COVERAGE_NAMES]
-    flagged = flagged.select(*terms.columns, *flag_cols)
+    flagged = with_keyword_flags(spark, data_dir, terms)
     with_top = flagged.join(top_terms(spark, data_dir), "term", "left")
     click = F.col("click_share_1") + F.col("click_share_2") + F.col("click_share_3")
     conv = F.col("conversion_share_1") + F.col("conversion_share_2") + F.col("conversion_share_3")
     with_top = with_top.select(*flagged.columns, click.alias("click_top3"), conv.alias("conversion_top3"))
-    return with_trends(with_top, _endpoint_labels(spark, data_dir))
+    return with_trends(with_top, endpoint_labels(spark, data_dir))
 
 
 def low_order_terms(spark: SparkSession, data_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:

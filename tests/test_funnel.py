@@ -181,3 +181,40 @@ def test_months_with_equal_sums_are_constant(spark, tmp_path):
     d = write_tables(str(tmp_path / "equal"), search_funnel=rows)
     assert FN.correlation_strength(spark, d).count() == 0
     assert {r.r2 for r in FN.linear_trend(spark, d).where("metric = 'impression_share'").collect()} == {0.0}
+
+
+def test_insight_feed_of_terms_with_two_and_three_active_months(spark, tmp_path):
+    d = _series(
+        tmp_path, {"three": [100, 110, 120], "two": [100, 0, 110]},
+        impression_share={"three": [10.0, 11.0, 12.0]}, click_share={"three": [5.0, 5.0, 5.0]},
+        purchase_count={"three": [3, 2, 2]},
+    )
+    feed = {}
+    for r in FN.term_trend_insights(spark, d).orderBy("term", "seq").collect():
+        feed.setdefault(r.term, []).append((r.seq, r.code, r.value, r.active_periods))
+    assert feed["two"] == [(1, "trend_query_volume", "up", 2)]
+    assert feed["three"] == [
+        (1, "trend_query_volume", "up", 3),
+        (2, "trend_impression_share", "up", 3),
+        (5, "funnel_scenario", "Low CTR Alert", 3),
+        (8, "correlation_volume_purchases", "weak", 3),
+        (11, "trend_purchase_count", "down", 3),
+    ]
+    metric = FN.metric_insights(spark, d).where("term = 'three'").orderBy("seq").collect()
+    assert [(r.seq, r.metric, r.direction) for r in metric] == [
+        (1, "query_volume", "up"), (2, "impression_share", "up"), (11, "purchase_count", "down")]
+    assert [r.change_pct for r in metric] == pytest.approx([20, 20, -100 / 3])
+
+
+def test_weekly_analysis_ranks_terms_and_keeps_those_without_history(spark, tmp_path):
+    weeks = ["2025-03-01", "2025-03-08", "2025-03-15"]
+    volumes = {"best": [20000, 22000, 24000], "second": [30000, 30000, 30000], "unranked": [50000, 0, 50000], "small": [0, 5, 0]}
+    scores = {"best": 1.0, "second": 2.0, "unranked": 0.0, "small": 1.0}
+    rows = [(t, w, v, {"query_score": scores[t]}) for t, vs in volumes.items() for w, v in zip(weeks, vs)]
+    got = {r.term: r for r in FN.weekly_term_analysis(spark, write_tables(str(tmp_path / "w"), search_funnel=_funnel(rows))).collect()}
+    assert {t: r.position for t, r in got.items()} == {"best": 1, "second": 2, "unranked": 3, "small": None}
+    assert {t: r.active_weeks for t, r in got.items()} == {"best": 3, "second": 3, "unranked": 2, "small": 1}
+    assert {t: r.vol_direction for t, r in got.items()} == {"best": "up", "second": "flat", "unranked": "flat", "small": None}
+    assert got["best"].vol_change_pct == pytest.approx(20)
+    assert got["best"].market == "Market Growth Opportunity"
+    assert got["unranked"].market is None and got["unranked"].weighted_score is None
