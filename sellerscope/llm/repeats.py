@@ -28,6 +28,8 @@ LENGTH = 100
 GRAM = 24
 #: Segments that are searched together, about a megabyte.
 BLOCK = 8192
+#: Bytes that are cut into segments at once: their hashes fit into a processor's cache.
+CHUNK = 100_000
 
 
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -75,9 +77,9 @@ def find_segments(docs: DataFrame) -> DataFrame:
             ids, texts = batch.column(0), [(t.as_py() or "").encode() for t in batch.column(1)]
             sizes = np.cumsum([len(t) for t in texts])
             begin = 0
-            while begin < len(texts):  # about a megabyte at once, or one longer text
+            while begin < len(texts):  # texts of about CHUNK bytes together, or one longer text
                 base = sizes[begin - 1] if begin else 0
-                end = max(begin + 1, int(np.searchsorted(sizes, base + 1_000_000, "right")))
+                end = max(begin + 1, int(np.searchsorted(sizes, base + CHUNK, "right")))
                 ends = sizes[begin:end] - base
                 anchor, content, first, n = segments_of(np.frombuffer(b"".join(texts[begin:end]), "uint8"), ends)
                 doc = np.searchsorted(ends, first, "right")
@@ -100,15 +102,15 @@ def sorted_suffixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = keys << np.uint64(8) | padded[k : k + n]
     width = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         sorted_keys = keys[order]
-        rank = np.empty(n, "int64")
-        rank[order] = np.cumsum(np.concatenate(([0], sorted_keys[1:] != sorted_keys[:-1])))
+        rank = np.empty(n, "int32")
+        rank[order] = np.cumsum(np.concatenate(([False], sorted_keys[1:] != sorted_keys[:-1])), dtype="int32")
         if width >= 128:
-            place = np.empty(n, "int64")
-            place[order] = np.arange(n)
+            place = np.empty(n, "int32")
+            place[order] = np.arange(n, dtype="int32")
             return order, place
-        after = np.zeros(n, "int64")
+        after = np.zeros(n, "int32")
         after[: max(n - width, 0)] = rank[width:] + 1
         keys = (rank.astype("uint64") << np.uint64(32)) | after.astype("uint64")
         width *= 2
@@ -123,16 +125,17 @@ def common_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     order, place = sorted_suffixes(data)
     n = len(data)
-    follows = np.append(place, -1)[order + 1]  # where the rest of each suffix lies, after its first byte
+    follows = np.append(place, np.int32(-1))[order + 1]  # where the rest of each suffix lies, after its first byte
     first = data[order]
     open_rows = np.flatnonzero(first[1:] == first[:-1]) + 1
     settled = np.ones(n, "bool")
     settled[open_rows] = False
+    after, before = follows[open_rows], follows[open_rows - 1]
     for _ in range(1, LENGTH):
-        interval = np.append(np.cumsum(settled), -1)  # the last entry is for the end of the data
-        apart = interval[follows[open_rows]] != interval[follows[open_rows - 1]]
+        interval = np.append(np.cumsum(settled, dtype="int32"), np.int32(-1))  # the last entry is for the end of the data
+        apart = interval[after] != interval[before]
         settled[open_rows[apart]] = True
-        open_rows = open_rows[~apart]
+        open_rows, after, before = open_rows[~apart], after[~apart], before[~apart]
         if not len(open_rows):
             break
     return order, ~settled
