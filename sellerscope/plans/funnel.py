@@ -251,10 +251,13 @@ def market_scenario(spark: SparkSession, data_dir: str, freq: str = "month") ->
 
 def term_trend_insights(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """The ordered insight feed per term: metric trends, funnel scenario, variability, market scenario and
-    correlation strengths, with the term's number of active periods.
+    correlation strengths, with the term's number of active periods."""
+    return insights_from_fits(term_fits(spark, data_dir, freq))
 
-    All insights of a term come from its one row of fits, so the panel is read and aggregated once.
-    """
+
+def insights_from_fits(fits: DataFrame) -> DataFrame:
+    """The insight feed (see ``term_trend_insights``).  All insights of a term come from its one row of fits, so the
+    panel is read and aggregated once."""
     def entry(seq: int, code: str, value: Column, message: Column) -> Column:
         fields = F.struct(F.lit(seq).alias("seq"), F.lit(code).alias("code"), value.alias("value"), message.alias("message"))
         return F.when(value.isNotNull(), fields)
@@ -272,8 +275,7 @@ def term_trend_insights(spark: SparkSession, data_dir: str, freq: str = "month")
     for seq, pair in CORRELATION_SEQ:
         strength = F.when(F.col("n") >= MIN_SCENARIO_PERIODS, rules.correlation_strength(F.lit(pair), f"{pair}_r"))
         entries.append(entry(seq, f"correlation_{pair}", strength, F.format_string(f"Correlation {pair} is %s.", strength)))
-    fits = term_fits(spark, data_dir, freq).where(F.col("n") >= 2)
-    feed = fits.select("term", "n", F.explode(F.array_compact(F.array(*entries))).alias("i"))
+    feed = fits.where(F.col("n") >= 2).select("term", "n", F.explode(F.array_compact(F.array(*entries))).alias("i"))
     return feed.select("term", "i.seq", "i.code", "i.value", "i.message", F.col("n").alias("active_periods"))
 
 
@@ -322,7 +324,11 @@ MIN_AVG_VOLUME = 10000.0
 
 def weighted_score(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Mean volume and month-weighted average query score per term."""
-    return term_panel(spark, data_dir, SCORE_MEASURES, freq).groupBy("term").agg(*score_aggregates())
+    return scores_from_panel(term_panel(spark, data_dir, SCORE_MEASURES, freq))
+
+
+def scores_from_panel(panel: DataFrame) -> DataFrame:
+    return panel.groupBy("term").agg(*score_aggregates())
 
 
 def term_kpis(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
@@ -345,8 +351,7 @@ def top_terms_from_panel(panel: DataFrame, min_avg_volume: float = MIN_AVG_VOLUM
     if not 1 <= k <= MAX_TOP_K:
         raise ValueError(f"k must be between 1 and {MAX_TOP_K}")
     order = [by(name) for name, by in SCORE_ORDER]
-    scores = panel.groupBy("term").agg(*score_aggregates())
-    top = scores.where(F.col("avg_volume") >= min_avg_volume).orderBy(*order).limit(k)
+    top = scores_from_panel(panel).where(F.col("avg_volume") >= min_avg_volume).orderBy(*order).limit(k)
     # At most k (<= 20) rows reach this window.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "term", "avg_volume",
                       "weighted_score")

@@ -15,6 +15,7 @@ from sellerscope.operators import panel as P
 from sellerscope.operators import trends as T
 from sellerscope.plans import ads as AD
 from sellerscope.plans import funnel as FN
+from sellerscope.plans import reviews as RV
 from sellerscope.session import run_dir
 from sellerscope.sources import ingest as IN
 from sellerscope.sources.sinks import write_table
@@ -39,15 +40,25 @@ def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     panel = write_table(P.fill_observed_periods(P.rollup(sqp.table, "month")), f"{root}/panel", ["period"])
     keep("funnel_panel_monthly", panel, f"{root}/panel")
-    trends = T.term_trends(panel, 2)
+    fits = write_table(T.term_fits(panel), f"{root}/term_fits")
+    keep("term_fits", fits, f"{root}/term_fits")
     derived = {
-        "term_trends": trends,
-        "funnel_correlations": T.funnel_correlations(panel, 3),
+        "term_trends": T.term_trends(fits),
+        "funnel_correlations": T.funnel_correlations(fits),
+        "term_trend_insights": FN.insights_from_fits(fits),
         "endpoint_trends": T.endpoint_trends(panel),
         "purchase_deltas": T.purchase_deltas(panel),
         "metric_deltas": T.metric_deltas(panel),
+        "overall_change": T.overall_change(panel),
         "term_briefs": T.term_briefs(panel),
+        "weighted_score": FN.scores_from_panel(panel),
+        "term_kpis": FN.kpis_from_panel(panel),
         "top_terms_by_score": FN.top_terms_from_panel(panel),
+        "top_term_series": FN.series_from_panel(panel),
+        "asin_portfolio_summary": AD.asin_portfolio_summary(spark, data_dir),
+        "brand_competition_report": AD.brand_competition_report(spark, data_dir),
+        "action_lists": AD.action_lists(spark, data_dir),
+        "low_order_triage": RV.low_order_triage(spark, data_dir),
     }
     for name, df in derived.items():
         keep(name, write_table(df, f"{root}/{name}"), f"{root}/{name}")
