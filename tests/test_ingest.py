@@ -86,7 +86,9 @@ def test_all_terms_report_has_every_pair(spark, small_dir):
 def test_refresh_writes_every_output(spark, small_dir, out_dir):
     got = {r.output: (r.path, r.rows) for r in report_refresh(spark, small_dir, out_dir).collect()}
     assert {"report_file_catalog", "sqp_ingest", "funnel_panel_monthly", "term_trends", "product_term_report",
-            "brand_term_report", "impression_share_scorecard", "low_order_report", "all_terms_report"} <= set(got)
+            "brand_term_report", "impression_share_scorecard", "low_order_report", "all_terms_report",
+            "term_trend_insights", "overall_change", "weighted_score", "term_kpis", "top_term_series",
+            "asin_portfolio_summary", "brand_competition_report", "action_lists", "low_order_triage"} <= set(got)
     assert got["funnel_panel_monthly"][1] == FN.term_panel(spark, small_dir).count()
     assert got["impression_share_scorecard"][1] == AD.scorecard_frame(spark, small_dir).count()
 
