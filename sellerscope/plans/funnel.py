@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerscope.functions import rules
-from sellerscope.functions.cleaning import month_end, month_start, parse_report_date
+from sellerscope.functions.cleaning import parse_report_date
 from sellerscope.operators import panel as P
 from sellerscope.operators import trends as T
 from sellerscope.operators.ranking import number_rows
