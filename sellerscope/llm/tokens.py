@@ -15,7 +15,7 @@ import base64
 import hashlib
 import os
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import islice
@@ -27,8 +27,6 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-
 #: How texts are split into pieces before merging: the pattern published with the 50k byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -60,8 +58,10 @@ def splitter() -> Callable[[str], list[str]]:
     return split
 
 
-#: Encoded pieces that a worker remembers from one batch to the next.  Only speed depends on it.
-REMEMBERED_PIECES = 500_000
+#: Encoded pieces that a worker remembers from one group of texts to the next.  Only speed depends on it.
+REMEMBERED_PIECES = 400_000
+#: Characters of whole texts that are encoded together.  It bounds memory; results do not depend on it.
+CHARACTERS_AT_ONCE = 8_000_000
 
 
 def default_rank_file() -> str:
@@ -170,6 +170,19 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
+def in_groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """Consecutive whole texts in lists that reach CHARACTERS_AT_ONCE, the last one excepted."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "")
+        if size >= CHARACTERS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 class Numbered(dict):
     """Numbers new keys in the order in which they are first looked up."""
 
@@ -207,13 +220,22 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one row (int32), and how many each text has."""
+        ids, sizes = [np.zeros(0, "int32")], [np.zeros(0, "int64")]
+        for group in in_groups(texts):
+            more, counts = self.encode_group(group)
+            ids.append(more)
+            sizes.append(counts)
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    def encode_group(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, for texts that are worked on together."""
         if len(self.known) > REMEMBERED_PIECES:
             self.forget()
         old, number, split = len(self.known), self.known.__getitem__, self.split
         numbers = [np.array([number(piece) for piece in split(text)] if text else [], "int32") for text in texts]
         if len(self.known) > old:
             self.learn(list(islice(self.known, old, None)))
-        pieces = np.concatenate(numbers) if numbers else np.zeros(0, "int32")
+        pieces = np.concatenate(numbers)
         sizes = self.sizes[pieces]
         ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *map(len, numbers)])]
         return ragged_take(self.values, self.starts[pieces], sizes), np.diff(ends)
