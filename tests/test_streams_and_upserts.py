@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from sellerscope.plans import ads_sql as ASQL
@@ -44,26 +46,53 @@ def test_ad_stream_over_a_growing_folder(spark, data_root, tmp_path):
     assert _rows(first, first.columns) == _rows(second, second.columns)
 
 
-def test_funnel_upsert_resumes_and_reruns_idempotently(spark, small_dir, tmp_path):
+def stop_after_first_batch(monkeypatch, job):
+    """Run ``job`` as if the session ended while it committed its second batch."""
+    commit = UP.UpsertTarget.commit
+
+    def commit_once(self, batch, *rest):
+        if batch > 1:
+            raise InterruptedError
+        commit(self, batch, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(UP.UpsertTarget, "commit", commit_once)
+        job()
+
+
+def test_batches_are_runs_of_upload_days_by_size(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    files = spark.createDataFrame(
+        [(5, day(1), 60), (9, day(1), 50), (2, day(2), 10), (3, day(4), None), (4, day(5), 95), (7, day(6), 1)],
+        "file_id bigint, day date, size_bytes bigint")
+    cut = UP.cut_batches(files, 100)
+    assert [(b.first_day, b.last_day, b.size, b.low, b.high) for b in cut] == [
+        (day(1), day(1), 110, 5, 9), (day(2), day(5), 105, 2, 4), (day(6), day(6), 1, 7, 7)]
+    assert UP.cut_batches(files.limit(0), 100) == []
+
+
+def test_funnel_upsert_resumes_and_reruns_idempotently(spark, data_root, tmp_path, monkeypatch):
+    d, size = f"{data_root}/sf0.1", 50 << 20
     target = str(tmp_path / "target")
     keys = ["term", "period", "query_volume", "purchase_count", "query_score"]
-    partial = UP.funnel_rollup_upsert(spark, small_dir, target, files_per_batch=1, max_batches=1)
+    stop_after_first_batch(monkeypatch, lambda: UP.funnel_rollup_upsert(spark, d, target, batch_bytes=size))
+    partial = UP.UpsertTarget(spark, target, "period").read()
     assert partial.count() > 0
     # A stop after a batch wrote its months but before its commit record: the orphan must not count.
     partial.write.parquet(f"{target}/batches/batch=2/part=2024-01-31")
-    full = UP.funnel_rollup_upsert(spark, small_dir, target, files_per_batch=1)
-    expected = _rows(FN.rollup_monthly(spark, small_dir), keys)
+    full = UP.funnel_rollup_upsert(spark, d, target, batch_bytes=size)
+    expected = _rows(FN.rollup_monthly(spark, d), keys)
     assert _rows(full, keys) == expected
-    rerun = UP.funnel_rollup_upsert(spark, small_dir, target, files_per_batch=1)
+    rerun = UP.funnel_rollup_upsert(spark, d, target, batch_bytes=size)
     assert _rows(rerun, keys) == expected
 
 
-def test_sp_upsert_one_file_per_batch_equals_recomputation(spark, data_root, tmp_path):
+def test_sp_upsert_one_day_per_batch_equals_recomputation(spark, data_root, tmp_path, monkeypatch):
     d = f"{data_root}/sf0.01"
     target = str(tmp_path / "sp")
-    first = UP.sp_term_upsert(spark, d, target, files_per_batch=1, max_batches=1)
-    assert first.count() > 0
-    done = UP.sp_term_upsert(spark, d, target, files_per_batch=1)
+    stop_after_first_batch(monkeypatch, lambda: UP.sp_term_upsert(spark, d, target, batch_bytes=1))
+    assert UP.UpsertTarget(spark, target, "month").read().count() > 0
+    done = UP.sp_term_upsert(spark, d, target, batch_bytes=1)
     assert_matches_sql(done, duck(d), ASQL.SP_TERM_UPSERT_SQL)
-    again = UP.sp_term_upsert(spark, d, target, files_per_batch=1)
+    again = UP.sp_term_upsert(spark, d, target, batch_bytes=1)
     assert_matches_sql(again, duck(d), ASQL.SP_TERM_UPSERT_SQL)
