@@ -13,9 +13,8 @@ from sellerscope.llm.contamination import drop_contaminated
 from sellerscope.llm.jobs import table
 from sellerscope.llm.near_duplicates import drop_near_duplicates
 from sellerscope.llm.quality import drop_bad
-from sellerscope.llm.secrets import with_secrets
-from sellerscope.llm.spans import masked
-from sellerscope.llm.tokens import encode_texts
+from sellerscope.llm.secrets import without_secrets
+from sellerscope.llm.tokens import encode_texts, share_ranks
 from sellerscope.session import run_dir
 
 
@@ -36,11 +35,11 @@ def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with each secret in a text replaced by its kind; ``n_chars`` is the new length."""
-    clean = with_secrets(docs.select(F.struct("*").alias("doc"), "doc.text"))
-    changed = F.size("secrets") > 0
-    clean = clean.withColumn("clean", masked(F.col("text"), F.col("secrets")))
+    clean = without_secrets(F.col("text"), share_ranks(spark))
+    masked = docs.select(F.struct("*").alias("doc"), clean.alias("clean"))
+    changed = F.col("clean") != F.col("doc.text")
     new = {"text": F.col("clean"), "n_chars": F.when(changed, F.length("clean").cast("long")).otherwise(F.col("doc.n_chars"))}
-    return clean.select(*[new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
+    return masked.select(*[new.get(name, F.col(f"doc.`{name}`")).alias(name) for name in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,10 +15,11 @@ import re
 from functools import lru_cache
 
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sellerscope.llm.spans import Span, find_spans
+from sellerscope.llm.spans import Span, find_spans, mask_spans
 from sellerscope.llm.tokens import SPLIT_PATTERN, read_ranks, share_ranks
 
 #: In the order in which spans with one start are listed.
@@ -79,3 +80,8 @@ def with_secrets(docs: DataFrame, rank_file: str | None = None, text: str = "tex
     """``docs`` with the secrets of each whole text as an array of spans in a new column ``to``."""
     ranks = share_ranks(docs.sparkSession, rank_file)
     return docs.withColumn(to, find_spans(lambda t: find_secrets(t, vocabulary(ranks.value)), KINDS, F.col(text)))
+
+
+def without_secrets(text: Column, ranks: Broadcast) -> Column:
+    """The text with each secret replaced by its kind in brackets, given the shared content of a rank file."""
+    return mask_spans(lambda t: find_secrets(t, vocabulary(ranks.value)), KINDS, text)

@@ -16,17 +16,34 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
+def in_order(spans: Iterable[Span], kinds: tuple[str, ...]) -> list[dict]:
+    """The spans of one text by start, then kind as listed in ``kinds``."""
+    ordered = sorted(spans, key=lambda s: (s[1], kinds.index(s[0]), s[2]))
+    return [dict(zip(("kind", "start", "end"), span)) for span in ordered]
+
+
 def find_spans(find: Callable[[str], list[Span]], kinds: tuple[str, ...], text: Column) -> Column:
     """The spans that ``find`` names in each whole text.  A null text has none."""
-    order = {kind: k for k, kind in enumerate(kinds)}
 
     def spans(texts: pa.Array) -> pa.Array:
-        found = (sorted(find(t.as_py() or ""), key=lambda s: (s[1], order[s[0]], s[2])) for t in texts)
-        return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row] for row in found], ARROW_SPANS)
+        return pa.array([in_order(find(t.as_py() or ""), kinds) for t in texts], ARROW_SPANS)
 
     return F.arrow_udf(spans, SPANS)(text)
 
 
+def mask_spans(find: Callable[[str], list[Span]], kinds: tuple[str, ...], text: Column) -> Column:
+    """The text with each span that ``find`` names replaced by its kind in brackets.  A null text stays null.
+
+    Finding and replacing happen in one pass, so each text goes to a Python process once.
+    """
+
+    def mask(texts: pa.Array) -> pa.Array:
+        whole = (t.as_py() for t in texts)
+        return pa.array([mask_text(t, in_order(find(t or ""), kinds)) for t in whole], pa.string())
+
+    return F.arrow_udf(mask, "string")(text)
+
+
 def listed(spans: Column, kinds: Iterable[str] | None = None) -> Column:
     """``kind:start:end`` of each span, comma-joined; of the given kinds only, if any are given."""
     if kinds is not None:
@@ -41,17 +58,8 @@ def count_of(spans: Column, kind: str) -> Column:
     return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets.  Overlapping spans are replaced together."""
-
-    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([mask_text(t.as_py(), s.as_py() or ()) for t, s in zip(texts, found)], pa.string())
-
-    return F.when(F.size(spans) > 0, F.arrow_udf(mask, "string")(text, spans)).otherwise(text)
-
-
 def mask_text(text: str | None, spans: Iterable[dict]) -> str | None:
-    """One text with its spans, ordered by start, replaced."""
+    """One text with its spans, ordered by start, replaced.  Overlapping spans are replaced together."""
     if text is None:
         return None
     kept, at = [], 0
