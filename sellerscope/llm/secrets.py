@@ -2,8 +2,9 @@
 
 Known forms are found by their patterns.  Other keys have no fixed form, but a tokenizer gives them away: words cost few
 tokens for their length, random characters many.  A long unbroken string with fewer characters per token than
-RANDOM_BELOW is taken for a secret, unless it has the form of a digest, UUID, web address or file path, or is plain
-letters or digits.
+RANDOM_BELOW is taken for a secret, unless it has the form of a digest, UUID, host name or number, or is joined from
+words, as file paths and names in code are.  The parts of a dotted string are tested one by one, and the parts beside a
+random one belong to the same secret unless they are plain words.
 
 Defined results for odd input: a null or empty text has no spans, texts of any length are searched whole, and a match
 of a known form that is too short is dropped without a second try inside it.
@@ -38,12 +39,19 @@ FORMS = (
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 16),
     ("hex", re.compile(r"[0-9a-f]+"), 0, 32),
 )
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-#: Strings that look random but are public: hex digests, UUIDs, paths and joined words or numbers.
-PUBLIC = re.compile(
-    r"[0-9a-fA-F]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+|[A-Za-z+/_=-]+"
-    r"|/*[a-z0-9_.-]{1,20}(?:[/_-][a-z0-9.]{1,15})+/*"
-)
+LEAST_RANDOM = 20
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{LEAST_RANDOM},}}={{0,2}}")
+#: Strings that look random but are public: hex digests, UUIDs and numbers.
+PUBLIC = re.compile(r"[0-9a-fA-F]+|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9+/_=-]+")
+#: What paths and names in code are joined from: words of one case with a number before or after them, and short digests.
+JOINT = re.compile(r"[+/_=-]+")
+WORD = re.compile(r"[0-9]{0,4}(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}|[0-9]+|[0-9a-f]{1,15}")
+#: The name of a host with a common ending, and the ending of any host before a path.
+HOST = re.compile(r"/*(?:[a-z0-9-]+\.)+(?:com|net|org|edu|gov|io|dev|app|cloud)(?![A-Za-z0-9_-])")
+HOST_END = re.compile(r"[a-z]{2,24}/")
+KEY_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-")
+NEXT_PART = re.compile(r"\.([A-Za-z0-9+/_-]+={0,2})")
+PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+")
 #: Fewer characters per token than this mark a random string.  Prose has about four, and random base64 about 1.4.
 RANDOM_BELOW = 1.9
 
@@ -54,6 +62,27 @@ def vocabulary(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(content), special_tokens={})
 
 
+def looks_random(part: str, tokenizer: tiktoken.Encoding) -> bool:
+    """Whether a string without dots costs as many tokens as random characters do and is not public."""
+    if PUBLIC.fullmatch(part) or all(WORD.fullmatch(word) for word in JOINT.split(part) if word):
+        return False
+    return len(part) < RANDOM_BELOW * len(tokenizer.encode_ordinary(part))
+
+
+def with_neighbours(text: str, start: int, end: int, floor: int, ceiling: int) -> tuple[int, int]:
+    """A random part with the parts that dots join to it, up to the first plain word on each side."""
+    while start - 1 > floor and text[start - 1] == ".":
+        before = start - 1
+        while before > floor and text[before - 1] in KEY_PART:
+            before -= 1
+        if before == start - 1 or PLAIN_WORD.fullmatch(text, before, start - 1):
+            break
+        start = before
+    while (part := NEXT_PART.match(text, end, ceiling)) and not PLAIN_WORD.fullmatch(part[1]):
+        end = part.end()
+    return start, end
+
+
 def find_secrets(text: str, tokenizer: tiktoken.Encoding) -> list[Span]:
     """Every secret in one text.  A random string that overlaps a secret of known form is not listed again."""
     spans = [
@@ -63,16 +92,21 @@ def find_secrets(text: str, tokenizer: tiktoken.Encoding) -> list[Span]:
         if len(found[group]) >= least
     ]
     known = sorted((start, end) for _, start, end in spans)
-    at = 0
+    at = floor = 0  # the next known secret, and where the last one before the candidate ends
     for found in CANDIDATE.finditer(text):
-        while at < len(known) and known[at][1] <= found.start():
+        start, end = found.span()
+        while at < len(known) and known[at][1] <= start:
+            floor = max(floor, known[at][1])
             at += 1
-        if any(start < found.end() and end > found.start() for start, end in known[at : at + len(FORMS)]):
+        if start < floor or any(a < end and b > start for a, b in known[at : at + len(FORMS)]):
             continue
-        if PUBLIC.fullmatch(found[0]) or text[max(0, found.start() - 3) : found.start()].endswith(("://", ".", "@")):
+        if text[start - 1 : start] == "." and (host := HOST_END.match(text, start)):
+            start = host.end()
+        if end - start < LEAST_RANDOM or HOST.match(text, start) or not looks_random(text[start:end], tokenizer):
             continue
-        if len(found[0]) < RANDOM_BELOW * len(tokenizer.encode_ordinary(found[0])):
-            spans.append(("random", found.start(), found.end()))
+        start, end = with_neighbours(text, start, end, floor, known[at][0] if at < len(known) else len(text))
+        spans.append(("random", start, end))
+        floor = end
     return spans
 
 
