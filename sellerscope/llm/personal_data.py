@@ -31,7 +31,12 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"://[^\s/?#@:]+:[^\s/?#@]+@[^\s\"'<>]+")
 #: Words that announce an identifier.
 CUES = ("iban", "account", "passport", "ssn")
-IDENTIFIER = re.compile(r"(?: ?(?:no\.?|number|id))? ?[:#=]? ?([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+#: Words between a cue and its identifier count in any case, but capitals joined to the identifier are part of it, as in
+#: Norwegian account numbers (NO93...).
+IDENTIFIER = re.compile(
+    r"(?: ?(?!(?:NO|NUMBER|ID)[A-Z0-9])(?ai:no\.?|number|id))? ?[:#=]? ?"
+    r"([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])"
+)
 
 
 @lru_cache(maxsize=1)
