@@ -1,9 +1,9 @@
 """Licence notices in texts, with how much of each is there and where.
 
 Each template is cut into runs of RUN words, and winnowing keeps the least hash of every few neighbouring runs: its
-fingerprints.  An inverted index from fingerprint to (template, place) turns a text's runs into candidates.  Around the
-diagonal of each group of candidates, a banded alignment finds the best matching stretch, so changed, missing or extra
-words don't hide a notice.
+fingerprints.  An inverted index from fingerprint to (template, place) turns a text's runs into candidates.  Around the diagonals of each
+group of candidates, a banded alignment finds the best matching stretch, so changed, missing or extra words don't hide a
+notice.  The text before and after a match is aligned again, so notices that repeat close together are all found.
 
 Words are runs of letters and digits; case and punctuation don't count.  Defined results for odd input: a null or empty text
 has no notice, texts of any length are searched whole, and of notices that overlap the one with the most matching words
@@ -13,7 +13,10 @@ is reported, at ties the one with the higher coverage, then the first by name.
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -39,38 +42,41 @@ class Index:
     names: list[str]
     templates: list[list[int]]
     numbers: dict[str, int]
-    places: dict[int, list[tuple[int, int]]]
-    fingerprints: np.ndarray
+    places: dict[int, dict[int, list[tuple[int, int]]]]  # by length of the run, then its key
+    fingerprints: dict[int, np.ndarray]
 
 
-def run_keys(words: np.ndarray, base: int) -> np.ndarray:
-    """One number for each run of RUN words; runs with a word that no template has are -1."""
-    n = max(len(words) - RUN + 1, 0)
+def run_keys(words: np.ndarray, base: int, size: int) -> np.ndarray:
+    """One number for each run of ``size`` words; runs with a word that no template has are -1."""
+    n = max(len(words) - size + 1, 0)
     keys, known = np.zeros(n, "int64"), np.ones(n, "bool")
-    for k in range(RUN):
+    for k in range(size):
         keys = keys * base + words[k : k + n]
         known &= words[k : k + n] >= 0
     return np.where(known, keys, -1)
 
 
 def build_index(texts: dict[str, str]) -> Index:
-    """The inverted index of the templates' winnowed fingerprints."""
+    """The inverted index of the templates' fingerprints."""
     split = {name: WORD.findall(text.lower()) for name, text in sorted(texts.items())}
     vocabulary = sorted({word for words in split.values() for word in words})
     numbers = {word: k for k, word in enumerate(vocabulary)}
     templates = [[numbers[word] for word in words] for words in split.values()]
-    places: dict[int, list[tuple[int, int]]] = {}
+    places: dict[int, dict[int, list[tuple[int, int]]]] = {RUN: {}}
     for t, template in enumerate(templates):
-        keys = run_keys(np.array(template), len(vocabulary))
+        keys = run_keys(np.array(template, "int64"), len(vocabulary), RUN)
         order = (keys * 0x9E3779B1) % 0xFFFFFFFB  # spreads the choice over all words
         chosen = {at + int(order[at : at + WINNOW].argmin()) for at in range(max(len(keys) - WINNOW + 1, 1))}
         for at in sorted(chosen):
-            places.setdefault(int(keys[at]), []).append((t, at))
-    return Index(list(split), templates, numbers, places, np.array(sorted(places), "int64"))
+            places[RUN].setdefault(int(keys[at]), []).append((t, at))
+    fingerprints = {size: np.array(sorted(found), "int64") for size, found in places.items()}
+    return Index(list(split), templates, numbers, places, fingerprints)
 
 
-def align(template: list[int], words: list[int], first: int, last: int) -> tuple[int, int, int]:
-    """Best local alignment whose diagonals (text place minus template place) lie between ``first`` and ``last``.
+def align(template: list[int], words: list[int], first: int, last: int, low: int, high: int) -> tuple[int, int, int]:
+    """Best local alignment with the words from ``low`` to before ``high``.
+
+    Its diagonals (text place minus template place) lie between ``first`` and ``last``.
 
     Returns the number of matching words and the part of the text they span.  A match scores 2; a change, or a word that
     only one side has, costs 1.
@@ -80,7 +86,7 @@ def align(template: list[int], words: list[int], first: int, last: int) -> tuple
     above: dict[int, tuple[int, int, int, int]] = {}
     for i, wanted in enumerate(template):
         row: dict[int, tuple[int, int, int, int]] = {}
-        for j in range(max(0, i + first), min(len(words), i + last + 1)):
+        for j in range(max(low, i + first), min(high, i + last + 1)):
             score, matches, start, end = above.get(j - 1, nothing)
             if wanted == words[j]:
                 cell = (score + 2, matches + 1, start if score else j, j + 1)
@@ -96,33 +102,64 @@ def align(template: list[int], words: list[int], first: int, last: int) -> tuple
     return best[1], best[2], best[3]
 
 
+def stretches(template: list[int], first: int, last: int, n: int) -> Iterator[tuple[int, int]]:
+    """Parts of a text of ``n`` words such that each alignment between two diagonals lies in one of them.
+
+    An alignment has at most two extra words for each that matches, so it is never longer than three templates.
+    """
+    low, high, most = max(0, first), min(n, last + len(template)), 3 * len(template)
+    while high - low > 2 * most:
+        yield low, low + 2 * most
+        low += most
+    yield low, high
+
+
 def find_licenses(text: str, index: Index) -> list[dict]:
     """Every notice in one text."""
     words = [index.numbers.get(word.lower(), -1) for word in WORD.findall(text)]
-    keys = run_keys(np.array(words, "int64"), len(index.numbers))
-    hits = np.flatnonzero(np.isin(keys, index.fingerprints)) if (keys >= 0).any() else ()
-    if not len(hits):
-        return []
-    diagonals = sorted((t, int(at) - place) for at in hits for t, place in index.places[int(keys[at])])
+    diagonals = set()
+    for size, fingerprints in index.fingerprints.items():
+        keys = run_keys(np.array(words, "int64"), len(index.numbers), size)
+        for at in np.flatnonzero(np.isin(keys, fingerprints)) if (keys >= 0).any() else ():
+            diagonals.update((t, int(at) - place) for t, place in index.places[size][int(keys[at])])
     groups: list[list[int]] = []
-    for t, diagonal in diagonals:
+    for t, diagonal in sorted(diagonals):
         if groups and groups[-1][0] == t and diagonal - groups[-1][2] <= BAND:
             groups[-1][2] = diagonal
         else:
             groups.append([t, diagonal, diagonal])
-    found = []
+
+    found: list[tuple] = []  # a heap with the best match of each part of the text that is still searched
+
+    def search(t: int, first: int, last: int, *parts: tuple[int, int]) -> None:
+        template, rest = index.templates[t], list(parts)
+        while rest:
+            low, high = rest.pop()
+            there = set(words[low:high])
+            if high - low < LEAST_COVERAGE * len(template) or sum(w in there for w in template) < LEAST_COVERAGE * len(template):
+                continue
+            matches, start, end = align(template, words, first, last, low, high)
+            coverage = matches / len(template)
+            if coverage >= LEAST_COVERAGE:
+                heappush(found, (-matches, -coverage, index.names[t], start, end, t, first, last, low, high))
+            elif matches:
+                rest += [(low, start), (end, high)]
+
     for t, first, last in groups:
-        matches, start, end = align(index.templates[t], words, first - BAND, last + BAND)
-        coverage = matches / len(index.templates[t])
-        if coverage >= LEAST_COVERAGE:
-            found.append((-matches, -coverage, index.names[t], start, end))
+        first, last = first - BAND, last + BAND
+        search(t, first, last, *stretches(index.templates[t], first, last, len(words)))
     places = [word.span() for word in WORD.finditer(text)] if found else []
     taken: list[tuple[int, int]] = []
     notices = []
-    for _, coverage, name, start, end in sorted(found):
-        if all(end <= a or start >= b for a, b in taken):
-            taken.append((start, end))
+    while found:
+        _, coverage, name, start, end, t, first, last, low, high = heappop(found)
+        at = bisect(taken, (start, end))
+        over = next((span for span in taken[max(0, at - 1) : at + 1] if span[0] < end and span[1] > start), None)
+        if over is None:
+            over = (start, end)
+            taken.insert(at, over)
             notices.append({"license": name, "start": places[start][0], "end": places[end - 1][1], "coverage": -coverage})
+        search(t, first, last, (low, over[0]), (over[1], high))
     return sorted(notices, key=lambda notice: notice["start"])
 
 
