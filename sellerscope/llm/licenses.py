@@ -1,7 +1,8 @@
 """Licence notices in texts, with how much of each is there and where.
 
 Each template is cut into runs of RUN words, and winnowing keeps the least hash of every few neighbouring runs: its
-fingerprints.  An inverted index from fingerprint to (template, place) turns a text's runs into candidates.  Around the diagonals of each
+fingerprints.  A template under SHORT words has too few of them, so all its runs of SHORT_RUN words are fingerprints.  An
+inverted index from fingerprint to (template, place) turns a text's runs into candidates.  Around the diagonals of each
 group of candidates, a banded alignment finds the best matching stretch, so changed, missing or extra words don't hide a
 notice.  The text before and after a match is aligned again, so notices that repeat close together are all found.
 
@@ -29,6 +30,7 @@ WORD = re.compile(r"[^\W_]+")
 RUN = 3
 #: Of this many neighbouring runs of a template, at least one is a fingerprint.
 WINNOW = 4
+SHORT, SHORT_RUN = 20, 2
 #: Words by which a text may be ahead of or behind its template.
 BAND = 6
 LEAST_COVERAGE = 0.75
@@ -62,13 +64,16 @@ def build_index(texts: dict[str, str]) -> Index:
     vocabulary = sorted({word for words in split.values() for word in words})
     numbers = {word: k for k, word in enumerate(vocabulary)}
     templates = [[numbers[word] for word in words] for words in split.values()]
-    places: dict[int, dict[int, list[tuple[int, int]]]] = {RUN: {}}
+    places: dict[int, dict[int, list[tuple[int, int]]]] = {RUN: {}, SHORT_RUN: {}}
     for t, template in enumerate(templates):
-        keys = run_keys(np.array(template, "int64"), len(vocabulary), RUN)
-        order = (keys * 0x9E3779B1) % 0xFFFFFFFB  # spreads the choice over all words
-        chosen = {at + int(order[at : at + WINNOW].argmin()) for at in range(max(len(keys) - WINNOW + 1, 1))}
+        size = SHORT_RUN if len(template) < SHORT else RUN
+        keys = run_keys(np.array(template, "int64"), len(vocabulary), size)
+        chosen = set(range(len(keys)))
+        if size == RUN:
+            order = (keys * 0x9E3779B1) % 0xFFFFFFFB  # spreads the choice over all words
+            chosen = {at + int(order[at : at + WINNOW].argmin()) for at in range(len(keys) - WINNOW + 1)}
         for at in sorted(chosen):
-            places[RUN].setdefault(int(keys[at]), []).append((t, at))
+            places[size].setdefault(int(keys[at]), []).append((t, at))
     fingerprints = {size: np.array(sorted(found), "int64") for size, found in places.items()}
     return Index(list(split), templates, numbers, places, fingerprints)
 
