@@ -7,8 +7,8 @@ for common windows block by block: their suffixes are sorted, and backward exten
 derives the common prefixes of neighbours by increasing length.  It stops at LENGTH, since whatever is still joined then
 is a repeated window.
 
-Positions are ordered by doc_id, then place in the text.  Windows never cross documents, and all are judged on the input as it
-is.  Defined results for odd input: a null or empty text has no bytes; a text under LENGTH bytes is kept whole; rows that
+Positions are ordered by doc_id, then text_key, then place in the text; text_key is a hash of the text, which tells documents
+of one id or without an id apart.  Windows never cross documents, and all are judged on the input as it is.  Defined results for odd input: a null or empty text has no bytes; a text under LENGTH bytes is kept whole; rows that
 repeat an id and its text count as one document; documents without an id come first.
 """
 
@@ -70,11 +70,11 @@ def segments_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def find_segments(docs: DataFrame) -> DataFrame:
-    """(anchor, content, doc_id, at, n) of every segment of every document."""
+    """(anchor, content, doc_id, text_key, at, n) of every segment of every document (doc_id, text_key, text)."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0), [(t.as_py() or "").encode() for t in batch.column(1)]
+            ids, keys, texts = batch.column(0), batch.column(1), [(t.as_py() or "").encode() for t in batch.column(2)]
             sizes = np.cumsum([len(t) for t in texts])
             begin = 0
             while begin < len(texts):  # texts of about CHUNK bytes together, or one longer text
@@ -84,12 +84,13 @@ def find_segments(docs: DataFrame) -> DataFrame:
                 anchor, content, first, n = segments_of(np.frombuffer(b"".join(texts[begin:end]), "uint8"), ends)
                 doc = np.searchsorted(ends, first, "right")
                 at = first - np.concatenate(([0], ends))[doc]
-                columns = [pa.array(anchor), pa.array(content), ids.take(pa.array(doc + begin)), pa.array(at), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "doc_id", "at", "n"])
+                of = pa.array(doc + begin)
+                columns = [pa.array(anchor), pa.array(content), ids.take(of), keys.take(of), pa.array(at), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "doc_id", "text_key", "at", "n"])
                 begin = end
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        scan, "anchor long, content long, doc_id long, at long, n long"
+    return docs.select("doc_id", "text_key", "text").mapInArrow(
+        scan, "anchor long, content long, doc_id long, text_key long, at long, n long"
     )
 
 
@@ -142,8 +143,8 @@ def common_windows(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeats_in_block(block: pa.Table) -> pa.Table:
-    """(doc_id, start, end) of the stretches whose windows start earlier in the same block."""
-    block = block.sort_by([("doc_id", "ascending"), ("at", "ascending")])
+    """(doc_id, text_key, start, end) of the stretches whose windows start earlier in the same block."""
+    block = block.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "at")], null_placement="at_start")
     at, n = block["at"].to_numpy(), block["n"].to_numpy()
     content = [c.as_py() for c in block["bytes"]]
     ends = np.cumsum([len(c) for c in content])
@@ -159,34 +160,38 @@ def repeats_in_block(block: pa.Table) -> pa.Table:
     first, last = edges[::2], edges[1::2]  # a segment ends in bytes where no window starts, so no run crosses it
     of = np.searchsorted(ends, first, "right")
     begin = at[of] + first - starts[of]
-    columns = [block["doc_id"].take(pa.array(of)), pa.array(begin), pa.array(begin + last - first - 1 + LENGTH)]
-    return pa.Table.from_arrays(columns, ["doc_id", "start", "end"])
+    names = [block[name].take(pa.array(of)) for name in ("doc_id", "text_key")]
+    columns = [*names, pa.array(begin), pa.array(begin + last - first - 1 + LENGTH)]
+    return pa.Table.from_arrays(columns, ["doc_id", "text_key", "start", "end"])
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, start, end) of repeated stretches in bytes; stretches of one document may overlap."""
+    """(doc_id, text_key, start, end) of repeated stretches in bytes; stretches of one document may overlap."""
     folder = run_dir(docs.sparkSession, "repeats")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     found = find_segments(docs)
     twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
     segments = written(found.join(twice, "anchor", "left_semi").distinct(), folder, "segments")
 
-    where = F.struct("doc_id", "at")
+    where = F.struct("doc_id", "text_key", "at")
     first = segments.groupBy("anchor", "content").agg(F.min(where).alias("first"), F.first("n").alias("n"), F.count("*").alias("copies"))
     first = written(first, folder, "first")
     copies = segments.join(first.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
-    whole = copies.where(~F.struct("doc_id", "at").eqNullSafe(F.col("first")))
-    whole = whole.select("doc_id", F.col("at").alias("start"), (F.col("at") + F.col("n") - 1 + LENGTH).alias("end"))
+    whole = copies.where(~where.eqNullSafe(F.col("first")))
+    whole = whole.select("doc_id", "text_key", F.col("at").alias("start"), (F.col("at") + F.col("n") - 1 + LENGTH).alias("end"))
 
     kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     n_blocks = max(1, (kinds.agg(F.sum("kinds")).first()[0] or 0) // BLOCK)
     parts = F.ceil(F.col("kinds") / BLOCK).cast("int")
     mixed_up = first.join(kinds, "anchor").select("anchor", "first.*", "n", parts.alias("parts"))
-    cuts = mixed_up.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", "n", "parts")).alias("cuts"))
-    data = docs.distinct().select("doc_id", F.encode("text", "UTF-8").alias("data"))
-    with_data = cuts.join(data, cuts["doc_id"].eqNullSafe(data["doc_id"])).select(cuts["doc_id"], "cuts", "data")
-    pieces = with_data.select(
+    cuts = mixed_up.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "at", "n", "parts")).alias("cuts"))
+    data = docs.distinct().select(
+        F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), F.encode("text", "UTF-8").alias("data")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
+    pieces = cuts.join(data, same).select(
         "doc_id",
+        "text_key",
         F.inline(
             F.transform(
                 "cuts",
@@ -201,10 +206,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         ),
     )
     # Small groups of segments share a block.  A group over BLOCK is cut into parts, and each two parts meet in a block.
-    part = F.pmod(F.xxhash64("doc_id", "at"), "parts").cast("int")
+    part = F.pmod(F.xxhash64("doc_id", "text_key", "at"), "parts").cast("int")
     pieces = pieces.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     pieces = pieces.select(
         "doc_id",
+        "text_key",
         "at",
         "n",
         "bytes",
@@ -212,7 +218,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         F.least("part", "other").alias("low"),
         F.greatest("part", "other").alias("high"),
     )
-    partly = pieces.groupBy("group", "low", "high").applyInArrow(repeats_in_block, "doc_id long, start long, end long")
+    found_in = pieces.groupBy("group", "low", "high")
+    partly = found_in.applyInArrow(repeats_in_block, "doc_id long, text_key long, start long, end long")
     return whole.union(partly)
 
 
@@ -233,7 +240,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         sizes = [(name, pa.int64()) for name in ("n_bytes", "n_removed", "n_spans")]
         return pa.array(rows, pa.struct([*sizes, ("kept", pa.binary())]))
 
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined_docs = docs.join(spans, F.col("doc_id").cast("long").eqNullSafe(F.col("of")), "left")
+    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_key"))
+    joined_docs = docs.join(spans, same, "left")
     result = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")("text", "spans")
     return joined_docs.select("doc_id", result.alias("r")).select("doc_id", "r.*")

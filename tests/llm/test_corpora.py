@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sellerscope.llm import contamination, near_duplicates, quality, repeats
 
@@ -84,6 +85,16 @@ def test_repeated_passages(spark, monkeypatch, block):
     assert [kept[k] for k, _ in rows] == brute_force_repeats(texts) and kept[99] == b""
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_repeated_passages_of_texts_with_one_id(spark, doc_id):
+    shared = prose(9, 60)
+    texts = [f"{prose(k, 40)} {shared} {prose(k + 50, 30 + k)}" for k in range(4)] + [prose(80, 70), f"{prose(81, 40)} {shared[:150]}"]
+    rows = spark.createDataFrame([(doc_id, text) for text in texts], "doc_id long, text string")
+    order = [row.text for row in rows.orderBy(F.xxhash64("text")).collect()]
+    found = sorted(bytes(row.kept) for row in repeats.without_repeats(rows).collect())
+    assert found == sorted(brute_force_repeats(order))
+
+
 def test_empty_tables(spark, docs):
     none, benchmark = docs.limit(0), spark.createDataFrame([], "item_id string, text string")
     assert near_duplicates.drop_near_duplicates(none).count() == 0
