@@ -231,7 +231,10 @@ def search_blocks(buckets: DataFrame, texts: DataFrame, weights: Broadcast) -> D
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, class_id) of every document; the class id is the least doc_id of the class."""
+    """(doc_id, text_key, class_id, class) of every document; the class id is the least doc_id of the class.
+
+    ``class`` is the least text_key that is linked with it, which also tells classes without ids apart.
+    """
     spark = docs.sparkSession
     folder = run_dir(spark, "near_duplicates")
     weights = spark.sparkContext.broadcast(word_weights(docs))
@@ -279,7 +282,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     labelled = sketches.select("doc_id", "text_key").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
     labelled = labelled.withColumn("class", F.coalesce("class", "text_key"))
     ids = labelled.groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    return labelled.join(ids, "class").select("doc_id", "text_key", "class_id")
+    return labelled.join(ids, "class").select("doc_id", "text_key", "class_id", "class")
 
 
 def text_key(text: Column) -> Column:
@@ -288,11 +291,18 @@ def text_key(text: Column) -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class: the one with the least id.
-
-    Rows that repeat an id and its words stay or go together, and so do all rows without an id in a class without ids.
-    """
+    """``docs`` with one row of each class: one with the least id, or any if no document of the class has an id."""
     first = near_duplicate_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = first.select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key"))
+    first = first.groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    first = first.groupBy("class").agg(F.min(F.struct("text_key", "doc_id", "n")).alias("kept"))
+    first = first.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"), "kept.n")
+    first = written(first, run_dir(docs.sparkSession, "kept_documents"), "first")
     same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_key(F.col("text")) == F.col("kept_key"))
-    return docs.join(first, same, "left_semi")
+    once = docs.join(first.where("n = 1"), same, "left_semi")
+    repeated = first.where("n > 1")
+    if repeated.isEmpty():
+        return once
+    # Rows that repeat an id and its words: each task leaves one of them before they are shuffled.
+    rows = docs.join(repeated, same, "left_semi").select(F.struct("*").alias("doc"))
+    rows = rows.groupBy(F.col("doc.doc_id"), text_key(F.col("doc.text"))).agg(F.first("doc").alias("doc"))
+    return once.union(rows.select("doc.*"))

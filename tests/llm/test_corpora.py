@@ -31,7 +31,14 @@ def test_near_duplicate_classes(docs):
     assert found == {(0, 0), (1, 0), (2, 0), (3, 3), (4, 4), (5, 4), (6, 6), (None, None)}
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id if row.doc_id is not None else -1 for row in kept.collect()) == [-1, 0, 3, 3, 4, 6]
+    assert sorted(row.doc_id if row.doc_id is not None else -1 for row in kept.collect()) == [-1, 0, 3, 4, 6]
+
+
+def test_one_row_is_left_of_near_duplicates_without_ids(spark):
+    base = prose(1, 200)
+    texts = [base, base, f"{base} new", prose(2, 200), prose(2, 200), prose(3, 200)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string"))
+    assert sorted(row.text.split()[:5] for row in kept.collect()) == sorted(prose(k, 200).split()[:5] for k in (1, 2, 3))
 
 
 def test_contamination(spark, docs):
