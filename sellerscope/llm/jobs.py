@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sellerscope.llm import contamination, language, licenses, near_duplicates, personal_data, quality, repeats, secrets, tokens
+from sellerscope.llm import contamination, language, licenses, near_duplicates, near_vectors, personal_data, phrases, quality, repeats, secrets, tokens
 from sellerscope.llm.spans import count_of, listed
 
 
@@ -105,3 +105,13 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated passages of every document: bytes removed, number of removed runs, and a digest of what is left."""
     kept = repeats.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.collocations(table(spark, data_dir, "documents"))
+
+
+def near_vector_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every vector, and whether it is the one to keep of its component."""
+    return near_vectors.near_vector_classes(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
