@@ -27,14 +27,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerscope.llm.bit_tables import in_bits, share_bits
 from sellerscope.llm.near_duplicates import mixed, written
 from sellerscope.session import run_dir
 
 LONGEST = 5
 #: Phrases that occur less often are no candidates.
 LEAST = 100
-#: Bits of the table that holds the frequent phrases of one length, as a power of two: 8 MB in every task.
-TABLE_BITS = 26
 #: Bytes of text that are counted at once.  It bounds memory; results do not depend on it.
 AT_ONCE = 2_000_000
 
@@ -103,22 +102,12 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
-def bit_table(keys: DataFrame) -> np.ndarray:
-    """A table of 2 ** TABLE_BITS bits in which those of all keys are set, as bytes."""
-    slot = F.shiftrightunsigned("key", 64 - TABLE_BITS) + 1
-    parts = keys.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    table = np.zeros((1 << TABLE_BITS) // 8, "uint8")
-    for part, bits in parts.collect():  # at most one row for every 32768 bits of the table
-        table[(part - 1) * 4096 : part * 4096] = np.frombuffer(bits, "uint8")
-    return table
-
-
 def count_phrases(texts: DataFrame, size: int, shorter: DataFrame) -> DataFrame:
     """(prefix, last, n) of the phrases of ``size`` words whose parts are among the ``shorter`` phrases, by key.
 
     ``prefix`` is the key of all words but the last.
     """
-    frequent = texts.sparkSession.sparkContext.broadcast(bit_table(shorter))
+    frequent = share_bits(shorter.select("key"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lang_key, data in texts_by_language(batches):
@@ -127,9 +116,7 @@ def count_phrases(texts: DataFrame, size: int, shorter: DataFrame) -> DataFrame:
             for k in range(1, size - 1):
                 keys = pair_keys(keys[:-1], row[k:])
                 inside = inside[:-1] & (row[k:] > 0)
-            slot = keys >> np.uint64(64 - TABLE_BITS)
-            bits = frequent.value[(slot >> np.uint64(3)).astype("int64")] >> (slot & np.uint64(7)).astype("uint8")
-            known = inside & (bits & 1 > 0)
+            known = inside & in_bits(frequent.value, keys)
             at = np.flatnonzero(known[:-1] & known[1:])
             prefix, last = keys[at], row[at + size - 1]
             _, first, n = np.unique(pair_keys(prefix, last), return_index=True, return_counts=True)
