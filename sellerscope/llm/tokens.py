@@ -59,9 +59,11 @@ def splitter() -> Callable[[str], list[str]]:
 
 
 #: Encoded pieces that a worker remembers from one group of texts to the next.  Only speed depends on it.
-REMEMBERED_PIECES = 400_000
-#: Characters of whole texts that are encoded together.  It bounds memory; results do not depend on it.
-CHARACTERS_AT_ONCE = 8_000_000
+REMEMBERED_PIECES = 600_000
+#: Characters of whole texts that are encoded together, and pieces whose ids are laid out together.  They bound memory;
+#: results do not depend on them.
+CHARACTERS_AT_ONCE = 20_000_000
+PIECES_AT_ONCE = 250_000
 
 
 def default_rank_file() -> str:
@@ -87,6 +89,8 @@ class Merges:
         self.keys = np.array(sorted(pairs), "int64")
         self.ranks = np.array([pairs[key] for key in self.keys.tolist()] + [-1], "int64")
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], "int64")
+        bytes_first, bytes_last = np.repeat(self.of_byte, 256), np.tile(self.of_byte, 256)
+        self.of_bytes = self.rank(bytes_first, bytes_last)  # what each two neighbouring bytes merge to
         #: Merges after which the new token can take part in a merge of lower rank.
         self.reopening = {part for key, rank in pairs.items() for part in (key >> 32, key & 0xFFFFFFFF) if rank < part}
 
@@ -107,7 +111,8 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.n
     """
     sizes = np.array([len(piece) for piece in pieces], "int64")
     ends = np.cumsum(sizes)
-    symbols = merges.of_byte[np.frombuffer(b"".join(pieces), "uint8")]
+    data = np.frombuffer(b"".join(pieces), "uint8")
+    symbols = merges.of_byte[data]
     n = len(symbols)
     after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
     after[ends[sizes > 0] - 1] = -1
@@ -118,10 +123,13 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.n
     waiting: list[int] = []
 
     def look_at(starts: np.ndarray) -> None:
-        """Enter the pairs that start at these positions into the index."""
+        """Find the merges of the pairs that start at these positions."""
         starts = starts[starts >= 0]
         following = after[starts]
-        ranks = np.where(following >= 0, merges.rank(symbols[starts], symbols[following]), -1)
+        enter(starts, np.where(following >= 0, merges.rank(symbols[starts], symbols[following]), -1))
+
+    def enter(starts: np.ndarray, ranks: np.ndarray) -> None:
+        """Enter pairs and the ranks they merge to into the index."""
         joins[starts] = ranks
         starts, ranks = starts[ranks >= 0], ranks[ranks >= 0]
         order = np.argsort(ranks, kind="stable")
@@ -133,7 +141,8 @@ def replay_merges(pieces: list[bytes], merges: Merges) -> tuple[np.ndarray, np.n
                 heappush(waiting, rank)
             places[rank].append(starts[begin:end])
 
-    look_at(np.arange(n))
+    beside = np.append(data[1:], np.uint8(0)).astype("int32")
+    enter(np.arange(n), np.where(after >= 0, merges.of_bytes[data.astype("int32") << 8 | beside], -1))
     while waiting:
         rank = heappop(waiting)
         found = places.pop(rank)
@@ -170,13 +179,13 @@ def ragged_take(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np
     return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def in_groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
-    """Consecutive whole texts in lists that reach CHARACTERS_AT_ONCE, the last one excepted."""
+def in_groups(texts: Iterable[str | None], characters: int) -> Iterator[list[str | None]]:
+    """Consecutive whole texts in lists that reach this many characters, the last one excepted."""
     group, size = [], 0
     for text in texts:
         group.append(text)
         size += len(text or "")
-        if size >= CHARACTERS_AT_ONCE:
+        if size >= characters:
             yield group
             group, size = [], 0
     if group:
@@ -198,9 +207,12 @@ class Encoder:
         self.ranks = ranks
         self.merges = Merges(ranks)
         self.split = splitter()
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        tokens = [b""] * (max(ranks.values(), default=-1) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), "uint8")
+        self.token_sizes = np.array([len(token) for token in tokens], "int64")
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.forget()
 
     def forget(self) -> None:
@@ -221,7 +233,7 @@ class Encoder:
     def encode(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one row (int32), and how many each text has."""
         ids, sizes = [np.zeros(0, "int32")], [np.zeros(0, "int64")]
-        for group in in_groups(texts):
+        for group in in_groups(texts, CHARACTERS_AT_ONCE):
             more, counts = self.encode_group(group)
             ids.append(more)
             sizes.append(counts)
@@ -236,18 +248,19 @@ class Encoder:
         if len(self.known) > old:
             self.learn(list(islice(self.known, old, None)))
         pieces = np.concatenate(numbers)
-        sizes = self.sizes[pieces]
-        ends = np.concatenate(([0], np.cumsum(sizes)))[np.cumsum([0, *map(len, numbers)])]
-        return ragged_take(self.values, self.starts[pieces], sizes), np.diff(ends)
+        ends = np.concatenate(([0], np.cumsum(self.sizes[pieces])))[np.cumsum([0, *map(len, numbers)])]
+        parts = [pieces[at : at + PIECES_AT_ONCE] for at in range(0, len(pieces), PIECES_AT_ONCE)]
+        ids = [ragged_take(self.values, self.starts[part], self.sizes[part]) for part in parts]
+        return np.concatenate([np.zeros(0, "int32"), *ids]), np.diff(ends)
 
     def ids(self, text: str | None) -> list[int]:
         """Token ids of one text."""
         return self.encode([text])[0].tolist()
 
-    def decode(self, ids: Iterable[int]) -> bytes:
+    def decode(self, ids: np.ndarray) -> bytes:
         """Bytes that the ids stand for."""
-        tokens = self.tokens
-        return b"".join([tokens[i] for i in ids])
+        parts = [ids[at : at + PIECES_AT_ONCE] for at in range(0, len(ids), PIECES_AT_ONCE)]
+        return b"".join([ragged_take(self.token_bytes, self.token_starts[p], self.token_sizes[p]).tobytes() for p in parts])
 
 
 @lru_cache(maxsize=4)
@@ -283,7 +296,7 @@ def decode_udf(ranks: Broadcast) -> Callable[[Column], Column]:
 
 
 def encode_texts(docs: DataFrame, rank_file: str | None = None, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """``docs`` with the token ids of each whole text in a new column ``to``; other columns stay as they are."""
+    """``docs`` with the token ids of each whole text in column ``to``, in place of any of that name; all others stay as they are."""
     return docs.withColumn(to, encode_udf(share_ranks(docs.sparkSession, rank_file))(F.col(text)))
 
 
