@@ -20,7 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sellerscope.llm.tokens import in_groups
+
 PROFILE_SIZE = 400
+#: Characters of whole texts that are counted together.  It bounds memory; results do not depend on it.
+CHARACTERS_AT_ONCE = 500_000
 UNKNOWN = "und"
 
 
@@ -49,7 +53,7 @@ def most_frequent(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(texts: DataFrame) -> DataFrame:
-    """(lang, ngram, n) over all rows of (lang, text); each batch of rows adds up its own counts first."""
+    """(lang, ngram, n) over all rows of (lang, text); texts that are counted together add up their counts first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,9 +61,10 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 by_lang.setdefault(lang, []).append(text)
             for lang, of_lang in by_lang.items():
-                found, counts = ngrams(" ".join(of_lang))
-                columns = [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "ngram", "n"])
+                for together in in_groups(of_lang, CHARACTERS_AT_ONCE):
+                    found, counts = ngrams(" ".join(together))
+                    columns = [pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(counts, pa.int64())]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "ngram", "n"])
 
     counted = texts.mapInArrow(count, "lang string, ngram long, n long")
     return counted.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
