@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sellerscope.llm.bit_tables import may_be_in, share_bits
 from sellerscope.llm.near_duplicates import mixed, written
 from sellerscope.session import run_dir
 
@@ -59,9 +60,11 @@ def segments_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         width *= 2
     least = np.minimum(order[: len(windows)], order[span - width : span - width + len(windows)])
     anchor = (least & np.uint64(0xFFFFFFFF)).astype("int64")
-    starts = np.arange(len(windows))
-    inside = starts + LENGTH <= ends[np.searchsorted(ends, starts, "right")]
-    new = np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (inside[1:] != inside[:-1]) | np.isin(starts[1:], ends)))
+    inside = np.zeros(len(windows), "bool")
+    new = np.concatenate(([True], anchor[1:] != anchor[:-1]))
+    for begin, end in zip([0, *ends.tolist()], ends.tolist()):  # windows stay inside their text
+        inside[begin : max(begin, end - LENGTH + 1)] = True
+        new[[k for k in (begin, end - LENGTH + 1) if begin <= k < len(new)]] = True
     first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(windows)))
     first, sizes = first[inside[first]], sizes[inside[first]]
@@ -165,13 +168,15 @@ def repeats_in_block(block: pa.Table) -> pa.Table:
     return pa.Table.from_arrays(columns, ["doc_id", "text_key", "start", "end"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, start, end) of repeated stretches in bytes; stretches of one document may overlap."""
-    folder = run_dir(docs.sparkSession, "repeats")
+def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
+    """(doc_id, text_key, start, end) of repeated stretches in bytes; stretches of one document may overlap.
+
+    The result reads tables that are written under ``folder``.
+    """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    found = find_segments(docs)
-    twice = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    segments = written(found.join(twice, "anchor", "left_semi").distinct(), folder, "segments")
+    segments = written(find_segments(docs), folder, "segments")
+    twice = share_bits(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
+    segments = segments.where(may_be_in(twice, F.col("anchor")))
 
     where = F.struct("doc_id", "text_key", "at")
     first = segments.groupBy("anchor", "content").agg(F.min(where).alias("first"), F.first("n").alias("n"), F.count("*").alias("copies"))
@@ -184,12 +189,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     n_blocks = max(1, (kinds.agg(F.sum("kinds")).first()[0] or 0) // BLOCK)
     parts = F.ceil(F.col("kinds") / BLOCK).cast("int")
     mixed_up = first.join(kinds, "anchor").select("anchor", "first.*", "n", parts.alias("parts"))
-    cuts = mixed_up.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("anchor", "at", "n", "parts")).alias("cuts"))
-    data = docs.distinct().select(
-        F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"), F.encode("text", "UTF-8").alias("data")
-    )
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
-    pieces = cuts.join(data, same).select(
+    # The first of equal segments all lie in the first of equal texts, so a text key has one row here.
+    cuts = mixed_up.groupBy("text_key").agg(F.first("doc_id").alias("doc_id"), F.collect_list(F.struct("anchor", "at", "n", "parts")).alias("cuts"))
+    cuts = written(cuts, folder, "cuts")
+    needed = docs.where(may_be_in(share_bits(cuts.select("text_key")), F.col("text_key")))
+    data = needed.groupBy("text_key").agg(F.first(F.encode("text", "UTF-8")).alias("data"))
+    pieces = cuts.join(data, "text_key").select(
         "doc_id",
         "text_key",
         F.inline(
@@ -240,9 +245,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         sizes = [(name, pa.int64()) for name in ("n_bytes", "n_removed", "n_spans")]
         return pa.array(rows, pa.struct([*sizes, ("kept", pa.binary())]))
 
-    spans = repeated_spans(docs).groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
-    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.xxhash64("text") == F.col("of_key"))
-    joined_docs = docs.join(spans, same, "left")
-    result = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")("text", "spans")
-    return joined_docs.select("doc_id", result.alias("r")).select("doc_id", "r.*")
+    spark = docs.sparkSession
+    folder = run_dir(spark, "repeats")
+    spans = repeated_spans(docs, folder).groupBy(F.col("doc_id").alias("of_id"), F.col("text_key").alias("of_key"))
+    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    spans = written(spans, run_dir(spark, "repeats"), "spans")
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)  # from this run; only the spans are still needed
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
+    # Only texts that may have repeats meet their spans in a shuffle.
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    docs = docs.withColumn("repeats", may_be_in(share_bits(spans.select("of_key")), F.col("text_key")))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_key"))
+    joined_docs = docs.where("repeats").join(spans, same, "left").select("doc_id", "text", "found")
+    others = docs.where("not repeats").select("doc_id", "text", F.lit(None).cast(spans.schema["found"].dataType).alias("found"))
+    result = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")("text", "found")
+    return joined_docs.union(others).select("doc_id", result.alias("r")).select("doc_id", "r.*")
