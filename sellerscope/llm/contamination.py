@@ -142,5 +142,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the contaminated documents; all others stay as they are."""
     bad = find_contamination(docs, benchmark).where(is_contaminated())
     bad = bad.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key"))
-    return docs.join(bad, same, "left_anti")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("doc.text") == F.col("bad_key"))
+    return docs.select(F.struct("*").alias("doc")).join(bad, same, "left_anti").select("doc.*")

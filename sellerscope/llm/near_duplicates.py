@@ -39,8 +39,9 @@ BROADCAST_TEXTS = 500_000
 STAR_ROUNDS = 3
 #: Texts of a bucket that are searched together.
 BLOCK = 4096
-#: Pairs whose samples agree less often than this are not verified; it is three standard deviations below SIMILAR.
-LIKELY = 0.65
+#: Pairs whose samples agree less often than this are not verified.  It is six standard deviations below SIMILAR, so this
+#: loses less than one in a million pairs.
+LIKELY = 0.5
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -297,12 +298,12 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     first = first.groupBy("class").agg(F.min(F.struct("text_key", "doc_id", "n")).alias("kept"))
     first = first.select(F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_key").alias("kept_key"), "kept.n")
     first = written(first, run_dir(docs.sparkSession, "kept_documents"), "first")
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (text_key(F.col("text")) == F.col("kept_key"))
-    once = docs.join(first.where("n = 1"), same, "left_semi")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (text_key(F.col("doc.text")) == F.col("kept_key"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    once = rows.join(first.where("n = 1"), same, "left_semi").select("doc.*")
     repeated = first.where("n > 1")
     if repeated.isEmpty():
         return once
     # Rows that repeat an id and its words: each task leaves one of them before they are shuffled.
-    rows = docs.join(repeated, same, "left_semi").select(F.struct("*").alias("doc"))
-    rows = rows.groupBy(F.col("doc.doc_id"), text_key(F.col("doc.text"))).agg(F.first("doc").alias("doc"))
+    rows = rows.join(repeated, same, "left_semi").groupBy(F.col("doc.doc_id"), text_key(F.col("doc.text"))).agg(F.first("doc").alias("doc"))
     return once.union(rows.select("doc.*"))

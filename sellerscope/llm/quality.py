@@ -184,7 +184,7 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame) -> list[dict]:
     """Statistics and label of at most LEARN_FROM labelled documents, chosen by a hash of their id."""
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", (F.col("quality") == 0).alias("bad"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "bad").limit(LEARN_FROM)
-    counts = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", "bad", text_counts(F.col("text")).alias("c"))
+    counts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "bad", text_counts(F.col("text")).alias("c"))
     rows = counts.select(F.xxhash64("doc_id").alias("order"), "bad", "c.*")
     rows = rows.select("order", "bad", *[c.alias(n) for n, c in statistics().items()])
     return [row.asDict() for row in sorted(rows.collect())]  # in an order that has nothing to do with ids

@@ -3,7 +3,8 @@
 Known forms are found by their patterns.  Other keys have no fixed form, but a tokenizer gives them away: words cost few
 tokens for their length, random characters many.  A long unbroken string with fewer characters per token than
 RANDOM_BELOW is taken for a secret, unless it has the form of a digest, UUID, host name or number, or is joined from
-words, as file paths and names in code are.  The parts of a dotted string are tested one by one, and the parts beside a
+words, as file paths and names in code are.  In a path or name that is readable as a whole, the stretches between its words
+are tested.  The parts of a dotted string are tested one by one, and the parts beside a
 random one belong to the same secret unless they are plain words.
 
 Defined results for odd input: a null or empty text has no spans, texts of any length are searched whole, and a match
@@ -13,6 +14,7 @@ of a known form that is too short is dropped without a second try inside it.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import tiktoken
@@ -52,6 +54,9 @@ HOST_END = re.compile(r"[a-z]{2,24}/")
 KEY_PART = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-")
 NEXT_PART = re.compile(r"\.([A-Za-z0-9+/_-]+={0,2})")
 PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+")
+#: What lies between the joints of a path or name, and the length from which a word there ends a key.
+BETWEEN_JOINTS = re.compile(r"[A-Za-z0-9]+")
+LEAST_WORD = 4
 #: Fewer characters per token than this mark a random string.  Prose has about four, and random base64 about 1.4.
 RANDOM_BELOW = 1.9
 
@@ -69,6 +74,22 @@ def looks_random(part: str, tokenizer: tiktoken.Encoding) -> bool:
     return len(part) < RANDOM_BELOW * len(tokenizer.encode_ordinary(part))
 
 
+def random_stretches(text: str, start: int, end: int, tokenizer: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """The string without dots from ``start`` to ``end`` if it looks random, or else the stretches between its words that do."""
+    if looks_random(text[start:end], tokenizer):
+        yield start, end
+        return
+    stretches: list[list[int]] = [[]]  # first and last place of what is no word
+    for part in BETWEEN_JOINTS.finditer(text, start, end):
+        if not WORD.fullmatch(part[0]):
+            stretches[-1] = [stretches[-1][0] if stretches[-1] else part.start(), part.end()]
+        elif len(part[0]) >= LEAST_WORD and stretches[-1]:
+            stretches.append([])
+    for begin, stop in filter(None, stretches):
+        if stop - begin >= LEAST_RANDOM and looks_random(text[begin:stop], tokenizer):
+            yield begin, stop
+
+
 def with_neighbours(text: str, start: int, end: int, floor: int, ceiling: int) -> tuple[int, int]:
     """A random part with the parts that dots join to it, up to the first plain word on each side."""
     while start - 1 > floor and text[start - 1] == ".":
@@ -102,11 +123,12 @@ def find_secrets(text: str, tokenizer: tiktoken.Encoding) -> list[Span]:
             continue
         if text[start - 1 : start] == "." and (host := HOST_END.match(text, start)):
             start = host.end()
-        if end - start < LEAST_RANDOM or HOST.match(text, start) or not looks_random(text[start:end], tokenizer):
+        if end - start < LEAST_RANDOM or HOST.match(text, start):
             continue
-        start, end = with_neighbours(text, start, end, floor, known[at][0] if at < len(known) else len(text))
-        spans.append(("random", start, end))
-        floor = end
+        for a, b in random_stretches(text, start, end, tokenizer):
+            a, b = with_neighbours(text, a, b, floor, known[at][0] if at < len(known) else len(text))
+            spans.append(("random", a, b))
+            floor = b
     return spans
 
 

@@ -107,3 +107,18 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.drop_near_duplicates(none).count() == 0
     assert repeats.without_repeats(none).count() == 0
     assert contamination.drop_contaminated(docs, benchmark).count() == docs.count()
+
+
+def test_columns_with_names_that_operators_use_inside(spark, docs):
+    names = ["bad", "bad_id", "bad_key", "kept_id", "kept_key", "n", "doc", "class", "spans", "of_id", "found", "node", "words"]
+    wide = docs.select("*", *[F.lit("x").alias(name) for name in names])
+    labels = spark.createDataFrame([(0, 1), (6, 0)], "doc_id long, quality int")
+    benchmark = spark.createDataFrame([("b", "w1 W2")], "item_id string, text string")
+    for kept in (
+        quality.drop_bad(wide, labels),
+        contamination.drop_contaminated(wide, benchmark),
+        near_duplicates.drop_near_duplicates(wide),
+    ):
+        assert kept.columns == wide.columns
+        assert {row.kept_id for row in kept.collect()} == {"x"}
+    assert repeats.without_repeats(wide).count() == wide.count()
