@@ -18,6 +18,7 @@ from sellerscope.operators import panel as P
 from sellerscope.operators import trends as T
 from sellerscope.operators.ranking import number_rows
 from sellerscope.session import run_dir
+from sellerscope.sources.exports import land_files
 from sellerscope.sources.sinks import write_report_csv, write_table
 from sellerscope.sources.tables import once_per_line, read_raw
 
@@ -422,6 +423,18 @@ def impression_share_scorecard(spark: SparkSession, data_dir: str, out_dir: str
     return table
 
 
+def export_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The impression share scorecard from raw export files alone, as at the start of a session.
+
+    The landing tables, the files that could not be read, and the scorecard (as a table and as CSV by ASIN) are written.
+    """
+    root = out_dir or run_dir(spark, "export_scorecard")
+    files = read_raw(spark, data_dir, "export_files", ["file_id", "file_name", "content"])
+    sized = files.withColumns({"size_bytes": F.octet_length("content").cast("long"), "modified_at": F.lit(None).cast("timestamp")})
+    land_files(sized, f"{root}/landing")
+    return impression_share_scorecard(spark, f"{root}/landing", f"{root}/scorecard")
+
+
 def action_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scorecard terms numbered within (asin, category) by orders descending, then term."""
     card = scorecard_frame(spark, data_dir)

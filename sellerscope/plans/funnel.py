@@ -17,7 +17,7 @@ from sellerscope.operators import trends as T
 from sellerscope.operators.ranking import number_rows
 from sellerscope.session import run_dir
 from sellerscope.sources.sinks import write_table
-from sellerscope.sources.tables import once_per_line, read_raw
+from sellerscope.sources.tables import REPORT_COLUMNS, once_per_line, read_raw
 
 MAX_TOP_K = 20
 
@@ -84,8 +84,7 @@ def parse_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def combine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The union of all funnel files by column name, each (file_id, line_no) once, other repeats kept."""
-    rows = read_raw(spark, data_dir, "search_funnel")
-    return once_per_line(rows.select("file_id", "line_no", "search_query", "report_date", "query_volume"))
+    return once_per_line(read_raw(spark, data_dir, "search_funnel").select(*REPORT_COLUMNS["search_funnel"]))
 
 
 # --- trend statistics -----------------------------------------------------------------------------------

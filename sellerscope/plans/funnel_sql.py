@@ -94,7 +94,8 @@ FROM d"""
 PARSE_REPORT_DATES_SQL = f"""WITH src AS (SELECT DISTINCT ON (file_id, line_no) * FROM search_funnel)
 SELECT report_date, {PARSED_DATE_SQL} AS parsed, CAST(count(*) AS BIGINT) AS rows FROM src GROUP BY report_date"""
 
-COMBINE_REPORTS_SQL = """SELECT DISTINCT ON (file_id, line_no) file_id, line_no, search_query, report_date, query_volume
+COMBINE_REPORTS_SQL = """SELECT DISTINCT ON (file_id, line_no) file_id, line_no, report_date, search_query, query_score, query_volume,
+  impression_share, click_rate, click_share, cart_add_rate, cart_add_share, purchase_count, purchase_rate, purchase_share
 FROM search_funnel"""
 
 # Active periods (volume > 0) of terms with at least two, numbered 0..n-1.

@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from sellerscope.operators.panel import MEASURE_NAMES
 from sellerscope.plans import ads_sql as ASQL
 from sellerscope.plans import funnel as FN
 from sellerscope.streaming import rollups as SR
@@ -74,7 +75,7 @@ def test_batches_are_runs_of_upload_days_by_size(spark):
 def test_funnel_upsert_resumes_and_reruns_idempotently(spark, data_root, tmp_path, monkeypatch):
     d, size = f"{data_root}/sf0.1", 50 << 20
     target = str(tmp_path / "target")
-    keys = ["term", "period", "query_volume", "purchase_count", "query_score"]
+    keys = ["term", "period", *MEASURE_NAMES]
     stop_after_first_batch(monkeypatch, lambda: UP.funnel_rollup_upsert(spark, d, target, batch_bytes=size))
     partial = UP.UpsertTarget(spark, target, "period").read()
     assert partial.count() > 0
