@@ -7,6 +7,7 @@ import math
 
 import duckdb
 
+from sellerscope.functions.cleaning import month_end
 from sellerscope.plans import funnel as FN
 from sellerscope.plans import sketches as SK
 from tests.helpers import write_tables
@@ -71,3 +72,14 @@ def test_volume_quantiles_rank_condition(spark, data_root):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(values) + 1e-9
+
+
+def test_distinct_terms_of_every_range_within_five_percent(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = FN.funnel_rows(spark, d, []).select("term", month_end("report_date").alias("month")).distinct().collect()
+    months = sorted({r.month for r in rows})
+    got = {(r.first_month, r.last_month): r.est_terms for r in SK.distinct_terms_by_range(spark, d).collect()}
+    assert len(got) == len(months) * (len(months) + 1) // 2
+    for (first, last), estimate in got.items():
+        exact = len({r.term for r in rows if first <= r.month <= last})
+        assert abs(estimate - exact) <= 0.05 * exact

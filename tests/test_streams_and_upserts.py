@@ -12,6 +12,7 @@ from sellerscope.operators.panel import MEASURE_NAMES
 from sellerscope.plans import ads_sql as ASQL
 from sellerscope.plans import funnel as FN
 from sellerscope.streaming import rollups as SR
+from sellerscope.streaming import trend_upserts as TU
 from sellerscope.streaming import upserts as UP
 from tests.helpers import assert_matches_sql, duck
 
@@ -97,3 +98,29 @@ def test_sp_upsert_one_day_per_batch_equals_recomputation(spark, data_root, tmp_
     assert_matches_sql(done, duck(d), ASQL.SP_TERM_UPSERT_SQL)
     again = UP.sp_term_upsert(spark, d, target, batch_bytes=1)
     assert_matches_sql(again, duck(d), ASQL.SP_TERM_UPSERT_SQL)
+
+
+TREND_COLUMNS = ["term", "metric", "n", "slope", "r2", "first", "last", "change_pct", "cv"]
+
+
+def assert_same_trends(found, expected):
+    found, expected = ({(r.term, r.metric): tuple(r[2:]) for r in df.select(*TREND_COLUMNS).collect()} for df in (found, expected))
+    assert found.keys() == expected.keys() and found
+    assert all(abs(a - b) <= 2e-9 + 1e-9 * abs(b) for key in expected for a, b in zip(found[key], expected[key]))
+
+
+def test_trends_equal_a_full_fit_after_every_batch(spark, data_root, tmp_path, monkeypatch):
+    d, target, size = f"{data_root}/sf0.1", str(tmp_path / "trends"), 50 << 20
+    full = FN.linear_trend(spark, d).join(FN.volatility(spark, d), ["term", "metric"])
+    stop_after_first_batch(monkeypatch, lambda: TU.trend_upsert(spark, d, target, batch_bytes=size))
+    # After one batch the table holds the trends of that batch's files, late rows and all.
+    store = UP.UpsertTarget(spark, target, "bucket")
+    part = tmp_path / "part"
+    rows = spark.read.parquet(f"{d}/search_funnel.parquet").join(store.applied_files(), "file_id", "left_semi")
+    rows.write.parquet(f"{part}/search_funnel.parquet")
+    first = FN.linear_trend(spark, str(part)).join(FN.volatility(spark, str(part)), ["term", "metric"])
+    state = store.read().select("term", F.inline("trends"))
+    assert_same_trends(state, first)
+    assert_same_trends(TU.trend_upsert(spark, d, target, batch_bytes=size), full)
+    assert len(store.committed()) > 1
+    assert_same_trends(TU.trend_upsert(spark, d, target, batch_bytes=size), full)
