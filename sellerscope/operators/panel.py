@@ -8,7 +8,7 @@ need, so they add no shuffle.  A hot term only ever contributes one row per peri
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sellerscope.functions.cleaning import month_end, month_start, parse_report_date, week_start
@@ -126,6 +126,27 @@ def fill_observed_periods(rolled: DataFrame, periods: DataFrame | None = None) -
     return _grid(rolled, periods if periods is not None else rolled.select("period"))
 
 
+def spanned(rolled: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """``rolled`` with the first and last period of the whole panel, and their number, in a struct ``span``.
+
+    The panel rows that a rollup lacks are all zero, so the ends and means of a term's panel follow from its rollup and these
+    three values, and the grid is not built.  ``periods`` is as for ``fill_observed_periods``.
+    """
+    periods = periods if periods is not None else rolled
+    ends = F.struct(F.min("period").alias("first"), F.max("period").alias("last"), F.count_distinct("period").alias("n"))
+    return rolled.withColumn("span", periods.agg(ends).scalar())
+
+
+def at_end(measure: str, end: str) -> Column:
+    """Aggregate: a term's value in the ``first`` or ``last`` period of the panel, from ``spanned`` rows."""
+    return F.coalesce(F.max(F.when(F.col("period") == F.col(f"span.{end}"), F.col(measure).cast("double"))), F.lit(0.0))
+
+
+def panel_mean(measure: str) -> Column:
+    """Aggregate: a term's mean over all periods of the panel, from ``spanned`` rows."""
+    return F.sum(F.col(measure).cast("double")) / F.first("span.n")
+
+
 def fill_calendar(rolled: DataFrame, freq: str = "month", periods: DataFrame | None = None) -> DataFrame:
     """The complete panel over every calendar period from the earliest to the latest period, gaps included.
 

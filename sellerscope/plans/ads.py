@@ -362,12 +362,11 @@ def brand_competition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- funnel context for ad terms -------------------------------------------------------------------------
 
-def endpoint_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_labels(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
+    """Trend labels of each funnel term over its panel by ``month`` or ``week``."""
     raw = read_raw(spark, data_dir, "search_funnel")
-    panel = P.fill_observed_periods(
-        P.rollup(P.funnel_rows(raw, [m for _, m in T.ENDPOINT_METRICS]), "month"), P.observed_periods(raw, "month")
-    )
-    return T.trend_labels(T.endpoint_trends(panel))
+    rolled = P.rollup(P.funnel_rows(raw, [m for _, m in T.ENDPOINT_METRICS]), freq)
+    return T.trend_labels(T.endpoint_trends(P.spanned(rolled, P.observed_periods(raw, freq))))
 
 
 TREND_COLUMNS = ["vol_trend", "imp_trend", "click_trend", "purch_trend"]
@@ -383,10 +382,10 @@ def with_trends(terms: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def attach_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_trends(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Funnel endpoint trend labels of each (asin, term), 'N/A' where the funnel report lacks the term."""
     pairs = product_terms(spark, data_dir)
-    return with_trends(pairs, endpoint_labels(spark, data_dir))
+    return with_trends(pairs, endpoint_labels(spark, data_dir, freq))
 
 
 def attach_avg_volume(spark: SparkSession, data_dir: str) -> DataFrame:

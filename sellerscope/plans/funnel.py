@@ -35,6 +35,14 @@ def term_panel(
     return P.fill_observed_periods(P.rollup(P.funnel_rows(raw, measures), freq), P.observed_periods(raw, freq))
 
 
+def term_sums(
+    spark: SparkSession, data_dir: str, measures: list[str] | None = None, freq: str = "month"
+) -> DataFrame:
+    """The rows of the panel that are not all zero, with its span: enough for trends, ends and means of each term."""
+    raw = read_raw(spark, data_dir, "search_funnel")
+    return P.spanned(P.rollup(P.funnel_rows(raw, measures), freq), P.observed_periods(raw, freq))
+
+
 # --- rollups and panels ---------------------------------------------------------------------------------
 
 def rollup_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,18 +99,18 @@ def combine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_periods(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Active (volume > 0) periods of terms with at least two of them."""
-    active = T.active_periods(term_panel(spark, data_dir, ["query_volume"], freq), 2)
+    active = T.active_periods(term_sums(spark, data_dir, ["query_volume"], freq), 2)
     return active.select("term", "period", "query_volume", F.col("active_count").cast("bigint"))
 
 
 def time_index(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Active periods numbered 0..n-1 per term, calendar gaps collapsed."""
-    return T.active_periods(term_panel(spark, data_dir, ["query_volume"], freq), 2).select("term", "period", "x")
+    return T.active_periods(term_sums(spark, data_dir, ["query_volume"], freq), 2).select("term", "period", "x")
 
 
 def term_fits(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Per term: the fitted line of each trend metric and the correlations between funnel stages."""
-    return T.term_fits(term_panel(spark, data_dir, T.TREND_METRICS, freq))
+    return T.term_fits(term_sums(spark, data_dir, T.TREND_METRICS, freq))
 
 
 def linear_trend(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
@@ -138,7 +146,7 @@ def correlation_strength(spark: SparkSession, data_dir: str, freq: str = "month"
 
 def purchase_deltas(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Change in purchases between consecutive active periods."""
-    return T.purchase_deltas(term_panel(spark, data_dir, ["query_volume", "purchase_count"], freq))
+    return T.purchase_deltas(term_sums(spark, data_dir, ["query_volume", "purchase_count"], freq))
 
 
 ENDPOINT_MEASURES = [m for _, m in T.ENDPOINT_METRICS]
@@ -151,7 +159,7 @@ def metric_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def endpoint_trends(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """First, last and percent change of volume and three shares over each term's panel."""
-    return T.endpoint_trends(term_panel(spark, data_dir, ENDPOINT_MEASURES, freq))
+    return T.endpoint_trends(term_sums(spark, data_dir, ENDPOINT_MEASURES, freq))
 
 
 def trend_labels(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
@@ -168,7 +176,7 @@ def term_notes(spark: SparkSession, data_dir: str, freq: str = "month") -> DataF
 
 def overall_change(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Start, end and change of volume, impression and click share per term."""
-    return T.overall_change(term_panel(spark, data_dir, ENDPOINT_MEASURES[:3], freq))
+    return T.overall_change(term_sums(spark, data_dir, ENDPOINT_MEASURES[:3], freq))
 
 
 def term_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,10 +313,11 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_aggregates() -> list[Column]:
-    """Mean volume and month-weighted mean query score (unranked periods left out) of a term's panel rows."""
+    """Mean volume and month-weighted mean query score (unranked periods left out) of a term's panel, from
+    ``spanned`` rows."""
     month, scored = F.month("period"), F.col("query_score") > 0
     return [
-        F.avg(F.col("query_volume").cast("double")).alias("avg_volume"),
+        P.panel_mean("query_volume").alias("avg_volume"),
         F.try_divide(
             F.sum(F.when(scored, F.col("query_score") * month)), F.sum(F.when(scored, month)).cast("double")
         ).alias("weighted_score"),
@@ -323,34 +332,34 @@ MIN_AVG_VOLUME = 10000.0
 
 def weighted_score(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Mean volume and month-weighted average query score per term."""
-    return scores_from_panel(term_panel(spark, data_dir, SCORE_MEASURES, freq))
+    return scores_from_panel(term_sums(spark, data_dir, SCORE_MEASURES, freq))
 
 
-def scores_from_panel(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("term").agg(*score_aggregates())
+def scores_from_panel(rolled: DataFrame) -> DataFrame:
+    return rolled.groupBy("term").agg(*score_aggregates())
 
 
 def term_kpis(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Means of volume, purchases, impression share and purchase share over each term's filled panel."""
     measures = ["query_volume", "purchase_count", "impression_share", "purchase_share"]
-    return kpis_from_panel(term_panel(spark, data_dir, measures, freq))
+    return kpis_from_panel(term_sums(spark, data_dir, measures, freq))
 
 
-def kpis_from_panel(panel: DataFrame) -> DataFrame:
-    return panel.groupBy("term").agg(
-        F.avg(F.col("query_volume").cast("double")).alias("avg_volume"),
-        F.avg(F.col("purchase_count").cast("double")).alias("avg_purchases"),
-        F.avg("impression_share").alias("avg_impression_share"),
-        F.avg("purchase_share").alias("avg_purchase_share"),
+def kpis_from_panel(rolled: DataFrame) -> DataFrame:
+    return rolled.groupBy("term").agg(
+        P.panel_mean("query_volume").alias("avg_volume"),
+        P.panel_mean("purchase_count").alias("avg_purchases"),
+        P.panel_mean("impression_share").alias("avg_impression_share"),
+        P.panel_mean("purchase_share").alias("avg_purchase_share"),
     )
 
 
-def top_terms_from_panel(panel: DataFrame, min_avg_volume: float = MIN_AVG_VOLUME, k: int = 5) -> DataFrame:
-    """The top k terms of a built panel (see ``top_terms_by_score``)."""
+def top_terms_from_panel(rolled: DataFrame, min_avg_volume: float = MIN_AVG_VOLUME, k: int = 5) -> DataFrame:
+    """The top k terms of ``spanned`` rows (see ``top_terms_by_score``)."""
     if not 1 <= k <= MAX_TOP_K:
         raise ValueError(f"k must be between 1 and {MAX_TOP_K}")
     order = [by(name) for name, by in SCORE_ORDER]
-    top = scores_from_panel(panel).where(F.col("avg_volume") >= min_avg_volume).orderBy(*order).limit(k)
+    top = scores_from_panel(rolled).where(F.col("avg_volume") >= min_avg_volume).orderBy(*order).limit(k)
     # At most k (<= 20) rows reach this window.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "term", "avg_volume",
                       "weighted_score")
@@ -360,7 +369,7 @@ def top_terms_by_score(
     spark: SparkSession, data_dir: str, min_avg_volume: float = MIN_AVG_VOLUME, k: int = 5, freq: str = "month"
 ) -> DataFrame:
     """The top k terms by month-weighted score (ascending) among terms with enough mean volume."""
-    return top_terms_from_panel(term_panel(spark, data_dir, SCORE_MEASURES, freq), min_avg_volume, k)
+    return top_terms_from_panel(term_sums(spark, data_dir, SCORE_MEASURES, freq), min_avg_volume, k)
 
 
 SERIES_MEASURES = ["query_volume", "impression_share", "click_share", "purchase_share", "purchase_count"]
@@ -368,7 +377,7 @@ SERIES_MEASURES = ["query_volume", "impression_share", "click_share", "purchase_
 
 def series_from_panel(panel: DataFrame, min_avg_volume: float = MIN_AVG_VOLUME, k: int = 5) -> DataFrame:
     """All periods of the top k terms of a built panel."""
-    top = top_terms_from_panel(panel, min_avg_volume, k).select("rank", "term")
+    top = top_terms_from_panel(P.spanned(panel), min_avg_volume, k).select("rank", "term")
     # The top list holds at most 20 rows, so broadcasting it is safe.
     return panel.join(F.broadcast(top), "term").select("rank", "term", "period", *SERIES_MEASURES)
 
@@ -382,14 +391,13 @@ def top_term_series(
 
 def terms_with_history(spark: SparkSession, data_dir: str, freq: str = "month") -> DataFrame:
     """Terms with at least two panel periods, with their period count."""
-    panel = term_panel(spark, data_dir, ["query_volume"], freq)
-    return panel.groupBy("term").agg(F.count(F.lit(1)).alias("periods")).where(F.col("periods") >= 2)
+    return term_sums(spark, data_dir, ["query_volume"], freq).where("span.n >= 2").select("term", F.col("span.n").alias("periods")).distinct()
 
 
 def weekly_term_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per term of the weekly panel: directions and changes of five metrics, scenarios, correlations, scores and
     the position by score among terms with enough mean volume."""
-    panel = term_panel(spark, data_dir, [*T.TREND_METRICS, "query_score"], "week")
+    panel = term_sums(spark, data_dir, [*T.TREND_METRICS, "query_score"], "week")
     fits = T.term_fits(panel, score_aggregates())
     prefixes = zip(["vol", "imp", "click", "purch", "purchases"], T.TREND_METRICS)
     trends = [F.col(f"{m}.{field}").alias(f"{prefix}_{field}") for prefix, m in prefixes for field in ("direction", "change_pct")]

@@ -42,18 +42,19 @@ def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     keep("funnel_panel_monthly", panel, f"{root}/panel")
     fits = write_table(T.term_fits(panel), f"{root}/term_fits")
     keep("term_fits", fits, f"{root}/term_fits")
+    spanned = P.spanned(panel)
     derived = {
         "term_trends": T.term_trends(fits),
         "funnel_correlations": T.funnel_correlations(fits),
         "term_trend_insights": FN.insights_from_fits(fits),
-        "endpoint_trends": T.endpoint_trends(panel),
+        "endpoint_trends": T.endpoint_trends(spanned),
         "purchase_deltas": T.purchase_deltas(panel),
         "metric_deltas": T.metric_deltas(panel),
-        "overall_change": T.overall_change(panel),
+        "overall_change": T.overall_change(spanned),
         "term_briefs": T.term_briefs(panel),
-        "weighted_score": FN.scores_from_panel(panel),
-        "term_kpis": FN.kpis_from_panel(panel),
-        "top_terms_by_score": FN.top_terms_from_panel(panel),
+        "weighted_score": FN.scores_from_panel(spanned),
+        "term_kpis": FN.kpis_from_panel(spanned),
+        "top_terms_by_score": FN.top_terms_from_panel(spanned),
         "top_term_series": FN.series_from_panel(panel),
         "asin_portfolio_summary": AD.asin_portfolio_summary(spark, data_dir),
         "brand_competition_report": AD.brand_competition_report(spark, data_dir),
