@@ -88,12 +88,13 @@ def find_segments(docs: DataFrame) -> DataFrame:
                 doc = np.searchsorted(ends, first, "right")
                 at = first - np.concatenate(([0], ends))[doc]
                 of = pa.array(doc + begin)
-                columns = [pa.array(anchor), pa.array(content), ids.take(of), keys.take(of), pa.array(at), pa.array(n)]
+                places = [pa.array(part.astype("int32")) for part in (at, n)]
+                columns = [pa.array(anchor), pa.array(content), ids.take(of), keys.take(of), *places]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "content", "doc_id", "text_key", "at", "n"])
                 begin = end
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(
-        scan, "anchor long, content long, doc_id long, text_key long, at long, n long"
+        scan, "anchor long, content long, doc_id long, text_key long, at int, n int"
     )
 
 
@@ -174,7 +175,8 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
     The result reads tables that are written under ``folder``.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    segments = written(find_segments(docs), folder, "segments")
+    find_segments(docs).write.option("compression", "zstd").parquet(f"{folder}/segments")  # the largest table here
+    segments = docs.sparkSession.read.parquet(f"{folder}/segments")
     twice = share_bits(segments.groupBy("anchor").count().where("count > 1").select("anchor"))
     segments = segments.where(may_be_in(twice, F.col("anchor")))
 
@@ -183,7 +185,8 @@ def repeated_spans(docs: DataFrame, folder: str) -> DataFrame:
     first = written(first, folder, "first")
     copies = segments.join(first.where("copies > 1").select("anchor", "content", "first"), ["anchor", "content"])
     whole = copies.where(~where.eqNullSafe(F.col("first")))
-    whole = whole.select("doc_id", "text_key", F.col("at").alias("start"), (F.col("at") + F.col("n") - 1 + LENGTH).alias("end"))
+    start = F.col("at").cast("long")
+    whole = whole.select("doc_id", "text_key", start.alias("start"), (start + F.col("n") - 1 + LENGTH).alias("end"))
 
     kinds = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     n_blocks = max(1, (kinds.agg(F.sum("kinds")).first()[0] or 0) // BLOCK)
