@@ -1,13 +1,16 @@
 """One run that refreshes every output: file catalogue, typed tables, the monthly panel, trend and ranking
 tables and the advertising reports.
 
-The funnel panel is built once from the ingested funnel table and written; every trend and ranking table is then
-computed from the written panel, so its lineage starts at that table.  Each output goes to its own folder under
-one run folder.
+Runs over the same folder build on each other.  A run reads the lines of new files only and stores them; it adds their sums to
+the stored monthly rollup, in the months they touch, and computes the trend and ranking tables from that rollup.  The
+advertising reports are computed from all stored lines, since one new file can change the shares and baseline of a whole
+product.  Each run writes its outputs to a new folder, so the last complete ones stay readable meanwhile.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,30 +22,43 @@ from sellerscope.plans import reviews as RV
 from sellerscope.session import run_dir
 from sellerscope.sources import ingest as IN
 from sellerscope.sources.sinks import write_table
+from sellerscope.streaming.arrivals import every_arrival, store_new_files
+from sellerscope.streaming.upserts import funnel_rollup_upsert
 
+# Reports that write their own table and header CSV files.
+EXPORTED = {
+    "product_term_report": AD.product_term_report,
+    "brand_term_report": AD.brand_term_report,
+    "impression_share_scorecard": AD.impression_share_scorecard,
+    "low_order_report": AD.low_order_report,
+    "full_scorecard": RV.full_scorecard,
+    "product_keyword_report": RV.product_keyword_report,
+}
+# Reports that are written as a table here.
+TABLES = {
+    "asin_portfolio_summary": AD.asin_portfolio_summary,
+    "brand_competition_report": AD.brand_competition_report,
+    "action_lists": AD.action_lists,
+    "all_terms_report": AD.all_terms_report,
+    "low_order_triage": RV.low_order_triage,
+    "demand_ads_monthly": RV.demand_ads_monthly,
+    "keyword_bid_review": RV.keyword_bid_review,
+    "weekly_term_analysis": FN.weekly_term_analysis,
+}
 
-def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest all files, rebuild the panel and write every trend, ranking and ad report in one run.
 
-    Returns one row per output: its name, the folder written and its row count.
-    """
-    root = out_dir or run_dir(spark, "report_refresh")
-    written: list[tuple[str, str, DataFrame]] = []
+def typed_tables(spark: SparkSession, arrived: str, root: str) -> dict[str, tuple[str, DataFrame]]:
+    """The typed tables of newly stored files: the funnel lines and one row per advertising report."""
+    bundle = IN.ad_bundle_ingest(spark, arrived, f"{root}/ads")
+    sqp = IN.ingest_sqp(spark, arrived, f"{root}/sqp")
+    return {"ad_bundle_ingest": (f"{root}/ads", bundle), "sqp_ingest": (sqp.path, sqp.table)}
 
-    def keep(name: str, table: DataFrame, path: str) -> None:
-        written.append((name, path, table))
 
-    keep("report_file_catalog", IN.report_file_catalog(spark, data_dir, f"{root}/catalog"), f"{root}/catalog")
-    bundle = IN.ad_bundle_ingest(spark, data_dir, f"{root}/ads")
-    keep("ad_bundle_ingest", bundle, f"{root}/ads")
-    sqp = IN.ingest_sqp(spark, data_dir, f"{root}/sqp")
-    keep("sqp_ingest", sqp.table, sqp.path)
-
-    panel = write_table(P.fill_observed_periods(P.rollup(sqp.table, "month")), f"{root}/panel", ["period"])
-    keep("funnel_panel_monthly", panel, f"{root}/panel")
+def funnel_tables(rolled: DataFrame, root: str) -> dict[str, DataFrame]:
+    """The panel and every trend and ranking table, from the monthly rollup."""
+    panel = write_table(P.fill_observed_periods(rolled), f"{root}/funnel_panel_monthly", ["period"])
     fits = write_table(T.term_fits(panel), f"{root}/term_fits")
-    keep("term_fits", fits, f"{root}/term_fits")
-    spanned = P.spanned(panel)
+    spanned = P.spanned(rolled)
     derived = {
         "term_trends": T.term_trends(fits),
         "funnel_correlations": T.funnel_correlations(fits),
@@ -56,25 +72,31 @@ def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "term_kpis": FN.kpis_from_panel(spanned),
         "top_terms_by_score": FN.top_terms_from_panel(spanned),
         "top_term_series": FN.series_from_panel(panel),
-        "asin_portfolio_summary": AD.asin_portfolio_summary(spark, data_dir),
-        "brand_competition_report": AD.brand_competition_report(spark, data_dir),
-        "action_lists": AD.action_lists(spark, data_dir),
-        "low_order_triage": RV.low_order_triage(spark, data_dir),
     }
-    for name, df in derived.items():
-        keep(name, write_table(df, f"{root}/{name}"), f"{root}/{name}")
+    written = {name: write_table(df, f"{root}/{name}") for name, df in derived.items()}
+    return {"funnel_panel_monthly": panel, "term_fits": fits, **written}
 
-    reports = {
-        "product_term_report": AD.product_term_report,
-        "brand_term_report": AD.brand_term_report,
-        "impression_share_scorecard": AD.impression_share_scorecard,
-        "low_order_report": AD.low_order_report,
-    }
-    for name, job in reports.items():
-        keep(name, job(spark, data_dir, f"{root}/{name}"), f"{root}/{name}")
-    keep("all_terms_report", write_table(AD.all_terms_report(spark, data_dir), f"{root}/all_terms_report"),
-         f"{root}/all_terms_report")
 
-    rows = [(name, path, table.count()) for name, path, table in written]
+def report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take in all new files, bring the panel up to date and write every trend, ranking and ad report in one run.
+
+    Give the same ``out_dir`` again to go on from its last run.  Returns one row per output of this run: its name, the folder
+    written, its row count and the run's folder.  The typed tables hold the new files; they are left out if there are none.
+    """
+    base = out_dir or run_dir(spark, "report_refresh")
+    root = f"{base}/runs/{uuid.uuid4().hex}"
+    arrived = store_new_files(spark, data_dir, f"{base}/lines")
+    lines = every_arrival(f"{base}/lines")
+
+    catalog = IN.report_file_catalog(spark, data_dir, f"{root}/report_file_catalog")
+    written = {"report_file_catalog": (f"{root}/report_file_catalog", catalog)}
+    if arrived is not None:
+        written |= typed_tables(spark, arrived, root)
+    tables = funnel_tables(funnel_rollup_upsert(spark, lines, f"{base}/rollup"), root)
+    tables |= {name: job(spark, lines, f"{root}/{name}") for name, job in EXPORTED.items()}
+    tables |= {name: write_table(job(spark, lines), f"{root}/{name}") for name, job in TABLES.items()}
+    written |= {name: (f"{root}/{name}", table) for name, table in tables.items()}
+
+    rows = [(name, path, table.count()) for name, (path, table) in written.items()]
     out = spark.createDataFrame(rows, "output string, path string, rows bigint")
     return out.withColumn("run", F.lit(root))

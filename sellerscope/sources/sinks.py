@@ -19,11 +19,14 @@ def clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (optionally partitioned) to a new ``path`` and return the table read back."""
+    """Write ``df`` as Parquet (optionally partitioned) to a new ``path`` and return the table read back.
+
+    It is read by the schema of ``df``: a partitioned table without rows has no file to tell it.
+    """
     rows = clustered(df, partition_by) if partition_by else df
     writer = rows.write.mode("errorifexists").partitionBy(*partition_by or [])
     writer.parquet(path)
-    table = df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
     return table.select(*df.columns)
 
 

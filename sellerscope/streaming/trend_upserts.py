@@ -58,7 +58,8 @@ def trend_upsert(
     """
     target = UpsertTarget(spark, target_dir or run_dir(spark, "trend_upsert"), "bucket")
     rows = P.funnel_rows(read_raw(spark, data_dir, "search_funnel"), T.TREND_METRICS)
-    current = apply_batches(spark, data_dir, rows, target, monthly_sums, merge_terms, batch_bytes)
+    current = apply_batches(
+        spark, data_dir, "search_funnel", rows, target, monthly_sums, merge_terms, batch_bytes)
     if current is None:
         current = fitted(monthly_sums(rows.limit(0)))
     return current.select("term", F.inline("trends")).select("term", "metric", *FIT)
