@@ -263,7 +263,7 @@ FROM l WHERE pp IS NOT NULL"""
 
 _ENDS = [("vol", "query_volume"), ("imp", "impression_share"), ("click", "click_share"), ("purch", "purchase_share")]
 
-ENDPOINTS_CTE = MONTHLY_PANEL_CTE + """,
+_ENDPOINTS = """,
 e0 AS (
   SELECT term, count(*) AS points, """ + ", ".join(
     f"CAST(arg_min({m}, period) AS DOUBLE) AS {p}_first, CAST(arg_max({m}, period) AS DOUBLE) AS {p}_last"
@@ -288,6 +288,9 @@ labels AS (
   FROM ends
 )"""
 
+ENDPOINTS_CTE = MONTHLY_PANEL_CTE + _ENDPOINTS
+WEEKLY_ENDPOINTS_CTE = WEEKLY_PANEL_CTE + _ENDPOINTS
+
 ENDPOINT_TRENDS_SQL = f"WITH {ENDPOINTS_CTE} SELECT * FROM ends"
 TREND_LABELS_SQL = f"WITH {ENDPOINTS_CTE} SELECT term, vol_trend, imp_trend, click_trend, purch_trend FROM labels"
 TERM_NOTES_SQL = f"""WITH {ENDPOINTS_CTE}

@@ -7,12 +7,13 @@ add columns and never rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sellerscope.functions import rules
-from sellerscope.functions.cleaning import MONEY, clean_money, month_end
+from sellerscope.functions.cleaning import MONEY, clean_money, month_end, week_start
 from sellerscope.operators import ads as A
+from sellerscope.operators import panel as P
 from sellerscope.plans import ads as AD
 from sellerscope.plans import funnel as FN
 from sellerscope.session import run_dir
@@ -124,3 +125,83 @@ def keyword_bid_review(spark: SparkSession, data_dir: str) -> DataFrame:
         F.try_divide(F.col("spend").cast("double"), F.col("clicks").cast("double")).alias("cpc"),
         F.try_divide(F.col("spend").cast("double") * 100.0, F.col("sales").cast("double")).alias("acos"),
     )
+
+
+def keyword_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms that sold through auto, phrase or broad targeting and that no exact keyword of the product covers: the
+    next exact keywords to add, each with the campaign and target that brought most of its orders.
+
+    Terms and keywords compare by exact text.  A row without a match type is not an exact one.  Among sources with equally
+    many orders the smaller campaign name counts, then the smaller target; a missing target comes last.
+    """
+    rows = read_raw(spark, data_dir, "sp_search_terms").where(
+        F.col("customer_search_term").isNotNull() & ~F.col("match_type").eqNullSafe("EXACT"))
+    rows = once_per_line(rows.select(
+        "file_id", "line_no", "campaign_name", "targeting", F.col("customer_search_term").alias("term"), "clicks",
+        clean_money("spend").alias("spend"), F.col("orders_7d").alias("orders"), clean_money("sales_7d").alias("sales"),
+    ))
+    # Summed per source before the join, so a campaign that many products share sends few rows.
+    sources = rows.groupBy("campaign_name", "targeting", "term").agg(*[F.sum(c).alias(c) for c in AD_RESULTS])
+    campaigns = AD.bridge(spark, data_dir)
+    order = F.struct(-F.coalesce("orders", F.lit(0)), "campaign_name", F.col("targeting").isNull(), "targeting")
+    terms = sources.join(campaigns, "campaign_name").groupBy("asin", "term").agg(
+        *[F.sum(c).alias(c) for c in AD_RESULTS],
+        F.min_by(F.struct("campaign_name", "targeting"), order).alias("source"),
+    ).where("orders > 0")
+    exact = read_raw(spark, data_dir, "targeting_keywords").where("match_type = 'EXACT'")
+    exact = exact.select("campaign_name", F.col("targeting").alias("term")).distinct().join(campaigns, "campaign_name")
+    found = terms.join(exact.select("asin", "term"), ["asin", "term"], "left_anti")
+    return found.select("asin", "term", *[A.zero_filled(c, t) for c, t in AD_RESULTS.items()], "source").select(
+        "asin", "term", *AD_RESULTS,
+        F.try_divide(F.col("spend").cast("double"), F.col("clicks").cast("double")).alias("cpc"),
+        F.try_divide(F.col("spend").cast("double") * 100.0, F.col("sales").cast("double")).alias("acos"),
+        F.col("source.campaign_name").alias("source_campaign"), F.col("source.targeting").alias("source_targeting"),
+    )
+
+
+def weekly_ad_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ASIN, search term and week (from Monday): ad results, their change on the week before, the market's searches and
+    impression share, and the term's weekly trend labels.
+
+    A week without ads counts as zero for the next one's change.  Rows without a date are summed under a null week.
+    """
+    week = week_start("report_date").alias("week")
+    rows = AD.sp_terms(spark, data_dir, ["report_date", "campaign_name", "term", *A.SUMS])
+    sums = rows.groupBy("campaign_name", "term", week).agg(*[F.sum(c).alias(c) for c in A.SUMS])
+    sums = sums.join(AD.bridge(spark, data_dir), "campaign_name").groupBy("asin", "term", "week")
+    weeks = sums.agg(*[F.sum(c).alias(c) for c in A.SUMS]).select(
+        "asin", "term", "week", *[A.zero_filled(c, t) for c, t in A.SUMS.items()])
+
+    by_term = Window.partitionBy("asin", "term").orderBy("week")
+    follows = F.lag("week").over(by_term) == F.date_sub("week", 7)
+    changes = [
+        (F.col(c) - F.when(follows, F.lag(c).over(by_term)).otherwise(F.lit(0))).cast(A.SUMS[c]).alias(f"{c}_change")
+        for c in ("clicks", "spend", "orders")
+    ]
+    weeks = weeks.select(
+        "*", F.try_divide(F.col("spend").cast("double") * 100.0, F.col("sales").cast("double")).alias("acos"),
+        A.acr().alias("acr"), *changes)
+
+    demand = P.rollup(FN.funnel_rows(spark, data_dir, ["query_volume", "impression_share"]), "week")
+    weeks = weeks.join(demand.withColumnRenamed("period", "week"), ["term", "week"], "left").select(
+        "asin", "term", "week", *A.SUMS, "acos", "acr", "clicks_change", "spend_change", "orders_change",
+        F.coalesce("query_volume", F.lit(0)).cast("bigint").alias("query_volume"),
+        F.coalesce("impression_share", F.lit(0.0)).alias("impression_share"))
+    return AD.with_trends(weeks, AD.endpoint_labels(spark, data_dir, "week")).drop("points")
+
+
+def double_counted_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search terms and dates that several funnel lines report, so that every rollup counts their demand more than once.
+
+    ``excess`` is what the lines add beyond the largest of them.  A line that merely landed twice is one line.
+    """
+    lines = FN.funnel_rows(spark, data_dir, ["query_volume"])
+    volume = [F.sum("query_volume").alias("query_volume"), F.max("query_volume").alias("largest_volume")]
+    per_file = lines.groupBy("term", "report_date", "file_id").agg(F.count("*").alias("rows"), *volume)
+    days = per_file.groupBy("term", "report_date").agg(
+        F.sum("rows").alias("rows"), F.count("file_id").alias("files"), volume[0],
+        F.max("largest_volume").alias("largest_volume"))
+    days = days.where("rows > 1").select(
+        "term", "report_date", "rows", "files",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("query_volume", "largest_volume")])
+    return days.withColumn("excess", F.col("query_volume") - F.col("largest_volume"))

@@ -89,3 +89,56 @@ SELECT campaign_name, ad_group_name, targeting, match_type, bid, state, coalesce
   coalesce(spend, 0) AS spend, coalesce(orders, 0) AS orders, coalesce(sales, 0) AS sales,
   CAST(spend AS DOUBLE) / nullif(clicks, 0) AS cpc, 100 * CAST(spend AS DOUBLE) / nullif(CAST(sales AS DOUBLE), 0) AS acos
 FROM keywords LEFT JOIN results USING (campaign_name, ad_group_name, targeting, match_type)"""
+
+KEYWORD_HARVEST_SQL = f"""WITH
+found AS (
+  SELECT b.asin, s.customer_search_term AS term, s.campaign_name, s.targeting, s.clicks, s.orders_7d AS orders,
+    {clean_number_sql('s.spend', MONEY)} AS spend, {clean_number_sql('s.sales_7d', MONEY)} AS sales
+  FROM (SELECT DISTINCT ON (file_id, line_no) * FROM sp_search_terms) s
+  JOIN (SELECT DISTINCT advertised_asin AS asin, campaign_name FROM advertised_products WHERE advertised_asin IS NOT NULL) b
+    USING (campaign_name)
+  WHERE s.customer_search_term IS NOT NULL AND s.match_type IS DISTINCT FROM 'EXACT'
+),
+source AS (
+  SELECT asin, term, campaign_name, targeting FROM found GROUP BY asin, term, campaign_name, targeting
+  QUALIFY row_number() OVER (PARTITION BY asin, term ORDER BY coalesce(sum(orders), 0) DESC, campaign_name,
+                             targeting NULLS LAST) = 1
+),
+total AS (
+  SELECT asin, term, coalesce(sum(clicks), 0) AS clicks, coalesce(sum(spend), 0) AS spend, sum(orders) AS orders,
+    coalesce(sum(sales), 0) AS sales
+  FROM found GROUP BY ALL HAVING sum(orders) > 0
+)
+SELECT asin, term, clicks, spend, orders, sales, CAST(spend AS DOUBLE) / nullif(clicks, 0) AS cpc,
+  100 * CAST(spend AS DOUBLE) / nullif(CAST(sales AS DOUBLE), 0) AS acos,
+  campaign_name AS source_campaign, targeting AS source_targeting
+FROM total JOIN source USING (asin, term) JOIN ({ASQL.SP_TARGETING_FLAGS_SQL}) f USING (asin, term)
+WHERE f.sp_exact = 'Not Targeted'"""
+
+WEEKLY_AD_REVIEW_SQL = f"""WITH {FSQL.WEEKLY_ENDPOINTS_CTE},
+weeks AS (
+  SELECT b.asin, s.customer_search_term AS term, CAST(date_trunc('week', s.report_date) AS DATE) AS week,
+    coalesce(sum(s.impressions), 0) AS impressions, coalesce(sum(s.clicks), 0) AS clicks,
+    coalesce(sum({clean_number_sql('s.spend', MONEY)}), 0) AS spend, coalesce(sum(s.orders_7d), 0) AS orders,
+    coalesce(sum({clean_number_sql('s.sales_7d', MONEY)}), 0) AS sales
+  FROM (SELECT DISTINCT ON (file_id, line_no) * FROM sp_search_terms) s
+  JOIN (SELECT DISTINCT advertised_asin AS asin, campaign_name FROM advertised_products WHERE advertised_asin IS NOT NULL) b
+    USING (campaign_name)
+  WHERE s.customer_search_term IS NOT NULL GROUP BY ALL
+)
+SELECT w.asin, w.term, w.week, w.impressions, w.clicks, w.spend, w.orders, w.sales,
+  100 * CAST(w.spend AS DOUBLE) / nullif(CAST(w.sales AS DOUBLE), 0) AS acos, 100.0 * w.orders / nullif(w.clicks, 0) AS acr,
+  w.clicks - coalesce(b.clicks, 0) AS clicks_change, w.spend - coalesce(b.spend, 0) AS spend_change,
+  w.orders - coalesce(b.orders, 0) AS orders_change,
+  coalesce(p.query_volume, 0) AS query_volume, coalesce(p.impression_share, 0) AS impression_share,
+  {', '.join(f"coalesce(l.{c}, 'N/A') AS {c}" for c in ('vol_trend', 'imp_trend', 'click_trend', 'purch_trend'))}
+FROM weeks w
+LEFT JOIN weeks b ON b.asin = w.asin AND b.term = w.term AND b.week = w.week - 7
+LEFT JOIN panel p ON p.term = w.term AND p.period = w.week
+LEFT JOIN labels l ON l.term = w.term"""
+
+DOUBLE_COUNTED_DEMAND_SQL = f"""WITH {FSQL.KEPT_ROWS_CTE}
+SELECT term, report_date, count(*) AS rows, count(DISTINCT file_id) AS files, coalesce(sum(query_volume), 0) AS query_volume,
+  coalesce(max(query_volume), 0) AS largest_volume,
+  coalesce(sum(query_volume), 0) - coalesce(max(query_volume), 0) AS excess
+FROM kept GROUP BY term, report_date HAVING count(*) > 1"""
