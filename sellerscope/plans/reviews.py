@@ -17,18 +17,10 @@ from sellerscope.operators import panel as P
 from sellerscope.plans import ads as AD
 from sellerscope.plans import funnel as FN
 from sellerscope.session import run_dir
-from sellerscope.sources.sinks import write_report_csv, write_table
+from sellerscope.sources.sinks import write_report
 from sellerscope.sources.tables import once_per_line, read_raw
 
 
-def _written(df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    """Write the report as a table and, from it, as header CSV with one folder per ASIN."""
-    path = out_dir or run_dir(df.sparkSession, name)
-    table = write_table(df, f"{path}/table")
-    write_report_csv(table, f"{path}/csv", ["asin"])
-    return table
-
-
 def with_competition(terms: DataFrame, top: DataFrame) -> DataFrame:
     """Adds the top three products' summed share, the rest and the competitive intensity, for clicks and conversions.
 
@@ -51,9 +43,11 @@ def full_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Written once as a table and exported from it as header CSV, one folder per ASIN.
     """
+    data_dir = AD.with_rollup(spark, data_dir)
     card = AD.scorecard_frame(spark, data_dir).withColumn("action", rules.recommended_action("category"))
     terms = with_competition(AD.with_keyword_flags(spark, data_dir, card), AD.top_terms(spark, data_dir))
-    return _written(AD.with_trends(terms, AD.endpoint_labels(spark, data_dir)), "full_scorecard", out_dir)
+    card = AD.with_trends(terms, AD.endpoint_labels(spark, data_dir))
+    return write_report(card, out_dir or run_dir(spark, "full_scorecard"), ["asin"])
 
 
 def low_order_triage(spark: SparkSession, data_dir: str, min_orders: int = AD.MIN_ORDERS) -> DataFrame:
@@ -69,12 +63,12 @@ def product_keyword_report(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Written once as a table and exported from it as header CSV, one folder per ASIN.
     """
+    data_dir = AD.with_rollup(spark, data_dir)
     report = AD.product_term_report_frame(spark, data_dir)
-    flags = A.sp_keyword_flags(read_raw(spark, data_dir, "targeting_keywords"), AD.bridge(spark, data_dir))
-    joined = report.join(flags, ["asin", "term"], "left").join(AD.top3_shares(spark, data_dir), "term", "left")
+    joined = report.join(AD.keyword_flags(spark, data_dir), ["asin", "term"], "left").join(AD.top3_shares(spark, data_dir), "term", "left")
     coverage = [rules.targeted_flag(f"sp_{m.lower()}").alias(m.lower()) for m in A.MATCH_TYPES]
     table = joined.select(*report.columns, *coverage, "click_top3", "conversion_top3")
-    return _written(table, "product_keyword_report", out_dir)
+    return write_report(table, out_dir or run_dir(spark, "product_keyword_report"), ["asin"])
 
 
 AD_RESULTS = {"clicks": "bigint", "spend": MONEY, "orders": "bigint", "sales": MONEY}
