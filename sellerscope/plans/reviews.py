@@ -17,8 +17,8 @@ from sellerscope.operators import panel as P
 from sellerscope.plans import ads as AD
 from sellerscope.plans import funnel as FN
 from sellerscope.session import run_dir
-from sellerscope.sources.sinks import write_report
-from sellerscope.sources.tables import once_per_line, read_raw
+from sellerscope.sources.sinks import write_report, write_table
+from sellerscope.sources.tables import once_per_line, prepared, read_raw
 
 
 def with_competition(terms: DataFrame, top: DataFrame) -> DataFrame:
@@ -58,16 +58,28 @@ def low_order_triage(spark: SparkSession, data_dir: str, min_orders: int = AD.MI
     return low.withColumn("tier", rules.volume_tier("avg_volume", AD.HIGH_VOLUME))
 
 
+@prepared
+def keyword_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product rollup with each term's keyword flags and top-three product shares.
+
+    All three meet where the rollup has dealt its rows by term, so none of its finished rows is shuffled.
+    """
+    rows = AD.sp_terms(spark, data_dir, [*AD.CAMPAIGN_TERM, *AD.ALL_MEASURES], AD.CAMPAIGN_TERM)
+    keywords = A.campaign_keywords(read_raw(spark, data_dir, "targeting_keywords"))
+    terms = A.term_rollup(rows, AD.bridge(spark, data_dir), keywords)
+    return terms.join(AD.top3_shares(spark, data_dir), "term", "left")
+
+
 def product_keyword_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The product search term report with keyword coverage and top-three product shares.
 
     Written once as a table and exported from it as header CSV, one folder per ASIN.
     """
-    data_dir = AD.with_rollup(spark, data_dir)
-    report = AD.product_term_report_frame(spark, data_dir)
-    joined = report.join(AD.keyword_flags(spark, data_dir), ["asin", "term"], "left").join(AD.top3_shares(spark, data_dir), "term", "left")
-    coverage = [rules.targeted_flag(f"sp_{m.lower()}").alias(m.lower()) for m in A.MATCH_TYPES]
-    table = joined.select(*report.columns, *coverage, "click_top3", "conversion_top3")
+    terms = keyword_terms(spark, data_dir)
+    if "keyword_terms" not in getattr(data_dir, "tables", {}):
+        terms = write_table(terms, f"{run_dir(spark, 'keyword_terms')}/table")
+    coverage = [rules.targeted_flag(flag).alias(m.lower()) for m, flag in A.SP_FLAGS.items()]
+    table = AD.product_term_report_frame(spark, data_dir, terms, [*coverage, "click_top3", "conversion_top3"])
     return write_report(table, out_dir or run_dir(spark, "product_keyword_report"), ["asin"])
 
 

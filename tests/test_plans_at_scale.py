@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sellerscope.operators.ranking import number_rows
 from sellerscope.plans import ads as AD
 from sellerscope.plans import funnel as FN
+from sellerscope.plans import reviews as RV
 from sellerscope.sources.sinks import write_report, write_table
 
 LINE = {"file_id", "line_no"}
@@ -65,3 +66,8 @@ def test_report_is_exported_without_dealing_its_rows_again(spark, out_dir):
     assert write_report(rows, f"{out_dir}/report", ["asin"]).count() == 4000
     assert spark.read.option("header", True).csv(f"{out_dir}/report/csv").count() == 4000
     assert len(glob.glob(f"{out_dir}/report/csv/asin=*/*.csv")) <= 10
+
+
+def test_keyword_columns_need_no_join_of_finished_terms(spark, small_dir):
+    dealt = keys_dealt_by(RV.keyword_terms(spark, small_dir))
+    assert "term" in dealt and not [keys for keys in dealt if keys.startswith("asin, term")]
