@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sellerscope.functions import rules
 from sellerscope.functions.cleaning import MONEY, clean_money, month_end, week_start
 from sellerscope.operators import ads as A
-from sellerscope.operators import panel as P
+from sellerscope.operators import trends as T
 from sellerscope.plans import ads as AD
 from sellerscope.plans import funnel as FN
 from sellerscope.session import run_dir
@@ -172,9 +172,10 @@ def weekly_ad_review(spark: SparkSession, data_dir: str) -> DataFrame:
     A week without ads counts as zero for the next one's change.  Rows without a date are summed under a null week.
     """
     week = week_start("report_date").alias("week")
-    rows = AD.sp_terms(spark, data_dir, ["report_date", "campaign_name", "term", *A.SUMS])
-    sums = rows.groupBy("campaign_name", "term", week).agg(*[F.sum(c).alias(c) for c in A.SUMS])
-    sums = sums.join(AD.bridge(spark, data_dir), "campaign_name").groupBy("asin", "term", "week")
+    rows = AD.sp_terms(spark, data_dir, ["report_date", *AD.CAMPAIGN_TERM, *A.SUMS], AD.CAMPAIGN_TERM)
+    sums = rows.groupBy(*AD.CAMPAIGN_TERM, week).agg(*[F.sum(c).alias(c) for c in A.SUMS])
+    # Dealt by term once: summing per ASIN, comparing weeks and looking up the term's demand all happen there.
+    sums = A.scope_to_asin(sums.repartition("term"), AD.bridge(spark, data_dir)).groupBy("asin", "term", "week")
     weeks = sums.agg(*[F.sum(c).alias(c) for c in A.SUMS]).select(
         "asin", "term", "week", *[A.zero_filled(c, t) for c, t in A.SUMS.items()])
 
@@ -188,12 +189,17 @@ def weekly_ad_review(spark: SparkSession, data_dir: str) -> DataFrame:
         "*", F.try_divide(F.col("spend").cast("double") * 100.0, F.col("sales").cast("double")).alias("acos"),
         A.acr().alias("acr"), *changes)
 
-    demand = P.rollup(FN.funnel_rows(spark, data_dir, ["query_volume", "impression_share"]), "week")
-    weeks = weeks.join(demand.withColumnRenamed("period", "week"), ["term", "week"], "left").select(
+    funnel = FN.term_sums(spark, data_dir, [m for _, m in T.ENDPOINT_METRICS], "week")
+    # At most one entry per week of the calendar.
+    demand = funnel.groupBy("term").agg(F.map_from_entries(F.collect_list(
+        F.struct("period", F.struct("query_volume", "impression_share")))).alias("demand"))
+    terms = demand.join(T.trend_labels(T.endpoint_trends(funnel)), "term")
+    found = F.col("demand")[F.col("week")]
+    return weeks.join(terms, "term", "left").select(
         "asin", "term", "week", *A.SUMS, "acos", "acr", "clicks_change", "spend_change", "orders_change",
-        F.coalesce("query_volume", F.lit(0)).cast("bigint").alias("query_volume"),
-        F.coalesce("impression_share", F.lit(0.0)).alias("impression_share"))
-    return AD.with_trends(weeks, AD.endpoint_labels(spark, data_dir, "week")).drop("points")
+        F.coalesce(found["query_volume"], F.lit(0)).cast("bigint").alias("query_volume"),
+        F.coalesce(found["impression_share"], F.lit(0.0)).alias("impression_share"),
+        *[F.coalesce(c, F.lit("N/A")).alias(c) for c in AD.TREND_COLUMNS])
 
 
 def double_counted_demand(spark: SparkSession, data_dir: str) -> DataFrame:

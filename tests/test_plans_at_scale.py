@@ -71,3 +71,8 @@ def test_report_is_exported_without_dealing_its_rows_again(spark, out_dir):
 def test_keyword_columns_need_no_join_of_finished_terms(spark, small_dir):
     dealt = keys_dealt_by(RV.keyword_terms(spark, small_dir))
     assert "term" in dealt and not [keys for keys in dealt if keys.startswith("asin, term")]
+
+
+def test_weekly_review_deals_its_rows_by_term_only(spark, small_dir):
+    dealt = keys_dealt_by(RV.weekly_ad_review(spark, small_dir))
+    assert "term" in dealt and not [keys for keys in dealt if keys.startswith("asin, term") or keys == "term, week"]
