@@ -9,7 +9,11 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from sellerscope.plans.refresh import report_refresh
+from sellerscope.operators import ads as A
+from sellerscope.plans import ads as AD
+from sellerscope.plans import funnel as FN
+from sellerscope.plans import reviews as RV
+from sellerscope.plans.refresh import report_refresh, shared_tables
 from sellerscope.sources.sinks import write_table
 from sellerscope.sources.tables import read_raw
 from sellerscope.streaming import arrivals
@@ -91,3 +95,18 @@ def test_a_run_that_stopped_before_its_file_list_is_repeated(spark, small_dir, t
     assert store_new_files(spark, small_dir, store) is not None
     lines = read_raw(spark, every_arrival(store), "sp_search_terms")
     assert lines.count() == 2 * lines.distinct().count()
+
+
+def test_reports_share_one_rollup_and_equal_single_runs(spark, small_dir, tmp_path, monkeypatch):
+    single = {job: job(spark, small_dir).collect() for job in (RV.low_order_triage, RV.product_keyword_report)}
+    rollups, term_rollup = [], A.term_rollup
+    monkeypatch.setattr(A, "term_rollup", lambda *given: rollups.append(1) or term_rollup(*given))
+    rolled, endpoints = FN.rollup_monthly(spark, small_dir), FN.endpoint_trends(spark, small_dir)
+    shared = shared_tables(spark, small_dir, rolled, endpoints, str(tmp_path))
+
+    def rounded(rows):
+        return sorted(str([round(v, 6) if isinstance(v, float) else v for v in row]) for row in rows)
+
+    for job, rows in single.items():
+        assert rounded(job(spark, shared).collect()) == rounded(rows)
+    assert len(rollups) == 1
